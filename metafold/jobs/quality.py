@@ -141,7 +141,7 @@ def session_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_PAGES_SQL = """
-WITH s AS (SELECT session_id, min((request_id, seq, id1)) AS f, max((request_id, seq, id2)) AS l,
+WITH s AS (SELECT session_id, min({'r': request_id, 's': seq, 'id1': id1}) AS f, max({'r': request_id, 's': seq, 'id2': id2}) AS l,
                   count(*) AS n FROM meta_records GROUP BY session_id),
 r AS (SELECT *, row_number() OVER (ORDER BY f) AS rk FROM s)
 SELECT CAST((rk - 1) // 1000 + 1 AS BIGINT) AS page, CAST(count(*) AS BIGINT) AS sessions,
