@@ -20,23 +20,26 @@ from pyspark.sql import functions as F
 
 from metafold.operators.select import non_null
 
-_BY_RESPONSE = Window.partitionBy("request_id").orderBy("seq")
+
+def _by_response():
+    return Window.partitionBy("request_id").orderBy("seq")
 
 
 def number_runs(meta: DataFrame) -> DataFrame:
     """Copies dropped, then ``run`` (1, 2, ... per response) and ``run_start`` added."""
-    first_copy = F.lag("seq").over(_BY_RESPONSE)
+    by_response = _by_response()
+    first_copy = F.lag("seq").over(by_response)
     once = (
         meta.withColumn("_prev_seq", first_copy)
         .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
         .drop("_prev_seq")
     )
-    prev = F.lag("session_id").over(_BY_RESPONSE)
+    prev = F.lag("session_id").over(by_response)
     starts = once.withColumn(
         "run_start",
         F.when(prev.isNull() | (prev != F.col("session_id")), F.lit(1)).otherwise(F.lit(0)),
     )
-    running = _BY_RESPONSE.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = by_response.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return starts.withColumn("run", F.sum("run_start").over(running).cast("bigint"))
 
 

@@ -20,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from metafold.functions.values import integer_value
 from metafold.schema import ENVELOPE_SHIFT, WIRE_ELEMENTS, WIRE_ENVELOPE
-from pyspark.sql import types as T
 
 _ENVELOPES = T.ArrayType(WIRE_ENVELOPE)
 
@@ -65,22 +66,25 @@ def bad_bodies(parsed: DataFrame) -> DataFrame:
     )
 
 
-def wire_records(parsed: DataFrame) -> DataFrame:
+def wire_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw records of decoded bodies, in body order, every leaf still text.
 
-    Columns: ``request_id, seq, envelope, field, id1, id2, group, type, value, count``.
-    Envelopes without ``results`` or with empty ``fields`` add nothing.
+    Columns: ``request_id, seq, envelope, field, id1, id2, group, type, value,
+    count`` and any ``keep`` columns of ``parsed``.  Envelopes without
+    ``results`` or with empty ``fields`` add nothing.
     """
     envs = parsed.where(F.col("envelopes").isNotNull()).select(
-        "request_id", F.posexplode("envelopes").alias("envelope", "env")
+        "request_id", *keep, F.posexplode("envelopes").alias("envelope", "env")
     )
     recs = envs.select(
         "request_id",
+        *keep,
         "envelope",
         F.posexplode(F.col("env.results.fields")).alias("field", "rec"),
     )
     return recs.select(
         "request_id",
+        *keep,
         (F.col("envelope").cast("bigint") * F.lit(ENVELOPE_SHIFT) + F.col("field")).alias("seq"),
         "envelope",
         "field",
@@ -98,7 +102,7 @@ def group_id(c: str = "group"):
     return integer_value(F.col(c))
 
 
-def records_to_meta(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def records_to_meta(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Wire records to meta rows, and ``(request_id, seq, error)`` for records that cannot be kept.
 
     Records with a NULL value are dropped (a null is an absent value, not an
@@ -119,9 +123,10 @@ def records_to_meta(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         "value",
         integer_value("id1").alias("id1"),
         integer_value("id2").alias("id2"),
+        *keep,
     )
     rejected = checked.where(F.col("_problem").isNotNull()).select(
-        "request_id", "seq", F.col("_problem").alias("error")
+        "request_id", "seq", F.col("_problem").alias("error"), *keep
     )
     return meta, rejected
 
@@ -152,27 +157,29 @@ def decode_value_responses(
     """
     chosen = latest_attempts(responses).join(for_messages(requests, "values"), "request_id", "left_semi")
     parsed = parse_bodies(chosen)
+    return value_records(parsed), bad_bodies(parsed)
+
+
+def value_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(request_id, pos, key, value, count)`` of parsed values bodies; NULL values dropped."""
+    record = WIRE_ENVELOPE["results"].dataType["fields"].dataType.elementType
     fields = F.flatten(
         F.transform(
             F.col("envelopes"),
-            lambda e: F.coalesce(e["results"]["fields"], F.array().cast(T.ArrayType(_record_type()))),
+            lambda e: F.coalesce(e["results"]["fields"], F.array().cast(T.ArrayType(record))),
         )
     )
     recs = parsed.where(F.col("envelopes").isNotNull()).select(
-        "request_id", F.posexplode(fields).alias("pos", "rec")
+        "request_id", *keep, F.posexplode(fields).alias("pos", "rec")
     )
-    counts = recs.where(F.col("rec.value").isNotNull()).select(
+    return recs.where(F.col("rec.value").isNotNull()).select(
         "request_id",
         F.col("pos").cast("int").alias("pos"),
         F.col("rec.type").alias("key"),
         F.col("rec.value").alias("value"),
         integer_value("rec.count").alias("count"),
+        *keep,
     )
-    return counts, bad_bodies(parsed)
-
-
-def _record_type() -> T.StructType:
-    return WIRE_ENVELOPE["results"].dataType["fields"].dataType.elementType
 
 
 def explode_results(requests: DataFrame, responses: DataFrame, msg: str = "query") -> DataFrame:
