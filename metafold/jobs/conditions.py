@@ -25,8 +25,11 @@ OUTBOUND_PHP_POSTS_SINCE_2020 = (
     & time_between(lo=1577836800)
 )
 
+# Endpoint sessions: device.type="endpoint".
+ENDPOINT = eq("device.type", "endpoint")
+
 # Endpoint sessions with an action: device.type="endpoint" && action exists.
-ENDPOINT_WITH_ACTION = eq("device.type", "endpoint") & exists("action")
+ENDPOINT_WITH_ACTION = ENDPOINT & exists("action")
 
 # Keys the endpoint activity report folds, in report order.
 ENDPOINT_ACTIVITY_KEYS = [

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -91,13 +92,17 @@ def stored_request_params(requests: DataFrame) -> DataFrame:
 def http_transport(auth: tuple[str, str] | None = None, verify: bool = True) -> Transport:
     """An HTTP transport sending parameters in the query string, with optional basic auth."""
 
+    reuse: dict = {}
+
     def send(verb: str, url: str, params: dict, timeout: float) -> tuple[int, str]:
         try:
             import requests as _requests
         except ImportError:
             _requests = None
         if _requests is not None:
-            call = _requests.get if verb == "get" else _requests.post
+            # One connection pool per task: the closure is unpickled once per task.
+            session = reuse.setdefault("session", _requests.Session())
+            call = session.get if verb == "get" else session.post
             res = call(url, params=params, auth=auth, verify=verify, timeout=timeout)
             return res.status_code, res.text
         import base64
@@ -160,6 +165,11 @@ def fetch_requests(
     ``get`` and ``post`` are sent; another verb gives an error row.  A
     transport failure or a 5xx status is retried up to ``retries`` times.
     """
+    from pyspark import cloudpickle
+
+    # Executors need not have this package installed: the partition function
+    # travels by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     send = transport or http_transport()
     rows = requests.select("request_id", "verb", "url", "params")
     if partitions:
@@ -167,16 +177,23 @@ def fetch_requests(
     return rows.mapInPandas(_fetch_partition(send, timeout, retries), RESPONSE_COLUMNS)
 
 
-def fetch_query(queries: DataFrame, url: str, transport: Transport | None = None, **kw) -> DataFrame:
-    """Remote query source: ``(request_id, query)`` rows to raw responses for decoding."""
-    reqs = queries.select("request_id", F.lit("get").alias("verb"), F.lit(url).alias("url"),
+def _url(url: str | None):
+    return F.lit(url) if url is not None else F.col("url")
+
+
+def fetch_query(queries: DataFrame, url: str | None = None, transport: Transport | None = None, **kw) -> DataFrame:
+    """Remote query source: ``(request_id, query[, url])`` rows to raw responses for decoding.
+
+    Query text passes through unparsed, with ``msg=query`` and meta ids from 0.
+    """
+    reqs = queries.select("request_id", F.lit("get").alias("verb"), _url(url).alias("url"),
                           query_params(F.col("query")).alias("params"))
     return fetch_requests(reqs, transport, **kw)
 
 
-def fetch_values(asks: DataFrame, url: str, transport: Transport | None = None, **kw) -> DataFrame:
-    """Remote counts source: ``(request_id, where, field, size)`` rows, sending ``size * 8``."""
-    reqs = asks.select("request_id", F.lit("get").alias("verb"), F.lit(url).alias("url"),
+def fetch_values(asks: DataFrame, url: str | None = None, transport: Transport | None = None, **kw) -> DataFrame:
+    """Remote counts source: ``(request_id, where, field, size[, url])`` rows, sending ``size * 8``."""
+    reqs = asks.select("request_id", F.lit("get").alias("verb"), _url(url).alias("url"),
                        values_params(F.col("where"), F.col("field"), F.col("size")).alias("params"))
     return fetch_requests(reqs, transport, **kw)
 
