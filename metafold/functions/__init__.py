@@ -15,6 +15,7 @@ from metafold.functions.predicates import (
 from metafold.functions.values import (
     INTEGER_TEXT,
     column_name,
+    epoch_to_hour,
     epoch_to_timestamp,
     integer_decimal,
     integer_value,
@@ -35,6 +36,7 @@ __all__ = [
     "time_between",
     "INTEGER_TEXT",
     "column_name",
+    "epoch_to_hour",
     "epoch_to_timestamp",
     "integer_decimal",
     "integer_value",

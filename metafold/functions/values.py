@@ -56,6 +56,19 @@ def epoch_to_timestamp(c: Column | str) -> Column:
     )
 
 
+def epoch_to_hour(c: Column | str) -> Column:
+    """The UTC hour (as ``timestamp_ntz``) holding epoch-seconds text; NULL when not integer text.
+
+    Truncation happens on the seconds themselves, never through a time zone.
+    """
+    secs = integer_value(c)
+    start = secs - F.pmod(secs, F.lit(3600))
+    return F.when(
+        secs.between(_MIN_EPOCH, _MAX_EPOCH),
+        F.timestamp_add("SECOND", start, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")),
+    )
+
+
 def underscore_name(c: Column | str) -> Column:
     """Key name with every dot turned into an underscore."""
     return F.translate(_col(c), ".", "_")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.functions.values import epoch_to_timestamp, integer_value
+from metafold.functions.values import epoch_to_hour, epoch_to_timestamp, integer_value
 from metafold.jobs import conditions as C
 from metafold.operators import (
     carry_forward,
@@ -26,9 +26,7 @@ from metafold.operators import (
     session_runs as fold_runs,
     session_time,
 )
-from metafold.operators.select import non_null
 from metafold.runtime import fresh_dir, read_table, write_parquet
-from metafold.schema import record_order
 
 # SQL fragments: records with a value, integer-text tests, and the last value per session key.
 _NN = "nn AS (SELECT * FROM meta_records WHERE value IS NOT NULL)"
@@ -219,7 +217,7 @@ FROM last WHERE key = 'time'
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per UTC hour of their (last) time value."""
     times = session_time(meta(spark, data_dir)).where(F.col("ts").isNotNull())
-    return times.groupBy(F.date_trunc("HOUR", F.col("ts")).alias("hour")).agg(
+    return times.groupBy(epoch_to_hour("time").alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions")
     )
 
@@ -326,6 +324,3 @@ def carry_forward_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return carry_forward(meta(spark, data_dir))
 
 
-def sessions_by_first_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session's first record order, for limits in store order."""
-    return non_null(meta(spark, data_dir)).groupBy("session_id").agg(F.min(record_order()).alias("first"))
