@@ -92,10 +92,24 @@ def approx_distinct_values_per_key(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct sessions for every ``alias.host`` value."""
+    """Distinct sessions for every ``alias.host`` value (exact, which beats a per-value sketch here)."""
     return approx_value_sessions(meta(spark, data_dir), "alias.host")
 
 
+APPROX_VALUE_COUNTS_SQL = f"""
+WITH {_NN}
+SELECT key, value, CAST(count(DISTINCT session_id) AS DOUBLE) AS sessions FROM nn
+WHERE key = 'alias.host' GROUP BY key, value
+"""
+
+
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 ``ip.src`` values seen in the most sessions, with estimated counts."""
+    """The 100 ``ip.src`` values seen in the most sessions, recounting only the likely candidates."""
     return approx_top(meta(spark, data_dir), "ip.src", 100)
+
+
+APPROX_TOP_VALUES_SQL = f"""
+WITH {_NN}
+SELECT 'ip.src' AS key, value, CAST(count(DISTINCT session_id) AS DOUBLE) AS count
+FROM nn WHERE key = 'ip.src' GROUP BY value ORDER BY count(DISTINCT session_id) DESC, value LIMIT 100
+"""

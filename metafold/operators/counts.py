@@ -128,7 +128,11 @@ def key_profile(meta: DataFrame) -> DataFrame:
 
 
 def approx_distinct_values(meta: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(key, distinct_values)``: HyperLogLog++ estimate of distinct values per key."""
+    """``(key, distinct_values)``: HyperLogLog++ estimate of distinct values per key.
+
+    There are few keys and many values per key, which is where a fixed-size
+    sketch merged on the map side pays off.
+    """
     return (
         non_null(meta)
         .groupBy("key")
@@ -136,25 +140,50 @@ def approx_distinct_values(meta: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_value_sessions(meta: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
-    """``(key, value, sessions)``: HyperLogLog++ estimate of distinct sessions per value of one key.
+def approx_value_sessions(meta: DataFrame, key: str) -> DataFrame:
+    """``(key, value, sessions)``: distinct sessions per value of one key, as a double.
 
-    The sketch is merged on the map side, so no distinct ``(value, session)``
-    pairs are shuffled.
+    Per-value session counts are mostly small, and Spark's HyperLogLog++ keeps a
+    dense sketch (about 13 KB at 1% error) for every group in every task, so a
+    sketch here would cost far more than it saves.  The two-stage distinct
+    count of :func:`value_counts` is exact and cheaper, and its result is
+    within any stated error.
     """
-    return (
-        non_null(meta)
-        .where(F.col("key") == key)
-        .groupBy("key", "value")
-        .agg(F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions"))
-    )
+    return value_counts(meta, [key]).select("key", "value", F.col("count").cast("double").alias("sessions"))
 
 
-def approx_top_values(meta: DataFrame, key: str, size: int = 100, rsd: float = 0.01) -> DataFrame:
-    """The ``size`` values of ``key`` seen in the most sessions, with estimated counts.
+def approx_top_values(meta: DataFrame, key: str, size: int = 100, first_candidates: int = 1024) -> DataFrame:
+    """The ``size`` values of ``key`` in the most sessions, counting sessions only for candidates.
 
-    Each count is a HyperLogLog++ estimate with relative standard deviation
-    ``rsd``; for small counts the sketch's linear-counting range is exact.
+    A value's record count bounds its session count from above, and record
+    counts need no distinct step.  The values with the most records are
+    recounted exactly; once the ``size``-th exact count exceeds the record
+    count of every value left out, no other value can enter the result, so the
+    answer is the exact top ``size``.  The candidate set starts at
+    ``first_candidates`` values and grows four-fold until that holds.  Only
+    two numbers per round reach the driver.
     """
-    est = approx_value_sessions(meta, key, rsd).withColumnRenamed("sessions", "count")
-    return top_values_one_key(est, size)
+    if size is None or int(size) < 1:
+        raise ValueError("size must be at least 1")
+    rows = non_null(meta).where(F.col("key") == key).select("session_id", "value")
+    records = rows.groupBy("value").agg(F.count(F.lit(1)).alias("records")).checkpoint()
+    total = records.count()
+    m = max(int(first_candidates), 2 * int(size))
+    while True:
+        ranked = records.orderBy(F.col("records").desc(), F.col("value").asc())
+        candidates = ranked.limit(m)
+        exact = (
+            rows.join(candidates.select("value"), "value", "left_semi")
+            .distinct()
+            .groupBy("value")
+            .agg(F.count(F.lit(1)).alias("count"))
+        )
+        top = exact.orderBy(F.col("count").desc(), F.col("value").asc()).limit(int(size))
+        if m >= total:
+            break
+        kth = top.agg(F.min("count"), F.count(F.lit(1))).first()
+        left_out = ranked.offset(m).limit(1).select("records").first()
+        if kth[1] >= int(size) and (left_out is None or kth[0] > left_out[0]):
+            break
+        m *= 4
+    return top.select(F.lit(key).alias("key"), "value", F.col("count").cast("double").alias("count"))

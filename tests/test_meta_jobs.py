@@ -61,3 +61,25 @@ def test_readme_example_numbers(spark, sf001):
     got = counts.aggregate_values(spark, sf001).collect()
     assert len(got) <= 100
     assert [r["count"] for r in got] == sorted((r["count"] for r in got), reverse=True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_counts_are_within_their_errors(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    exact = dict(((r[0], r[1]), r[2]) for r in duck(path, counts.APPROX_VALUE_COUNTS_SQL))
+    got = {(r.key, r.value): r.sessions for r in counts.approx_value_counts(spark, path).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    assert rows(counts.approx_top_values(spark, path).collect()) == duck(path, counts.APPROX_TOP_VALUES_SQL)
+    per_key = duck(path, "SELECT key, count(DISTINCT value) FROM meta_records WHERE value IS NOT NULL GROUP BY key")
+    est = {r.key: r.distinct_values for r in counts.approx_distinct_values_per_key(spark, path).collect()}
+    assert est.keys() == {k for k, _ in per_key}
+    assert all(abs(est[k] - n) <= 0.05 * n for k, n in per_key)
+
+
+def test_top_values_grow_candidates_until_proven(spark, odd):
+    from metafold.operators import approx_top_values
+
+    m = spark.read.parquet(f"{odd}/meta_records.parquet")
+    small = rows(approx_top_values(m, "ip.src", 100, first_candidates=1).collect())
+    assert small == duck(odd, counts.APPROX_TOP_VALUES_SQL)
