@@ -82,21 +82,27 @@ def aggregate_values(
     where: Condition | None,
     size: int = 20,
     unit: str = "sessions",
+    overfetch: int = 1,
 ) -> DataFrame:
     """The aggregate entry point: count values of ``fields`` over matching sessions, top ``size`` per field.
 
     Rejects a size below 1, an empty field list and an empty condition.
+    ``overfetch`` multiplies the cap; 8 reproduces a store that is sent eight
+    times the asked size and whose answer is never trimmed.
     """
     fields = [fields] if isinstance(fields, str) else list(fields or [])
     if not fields:
         raise ValueError("a non-empty field list is required")
     if size is None or int(size) < 1:
         raise ValueError("size must be at least 1")
+    if overfetch is None or int(overfetch) < 1:
+        raise ValueError("overfetch must be at least 1")
     where = require_condition(where)
     counts = value_counts(meta, fields, where, unit)
+    cap = int(size) * int(overfetch)
     if len(fields) == 1:
-        return top_values_one_key(counts, size)
-    return top_values(counts, size)
+        return top_values_one_key(counts, cap)
+    return top_values(counts, cap)
 
 
 def key_profile(meta: DataFrame) -> DataFrame:
