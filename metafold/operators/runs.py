@@ -3,14 +3,22 @@
 A store streams a response as records grouped by session, but a session may be
 split within a response or continue in another one.  A *run* is a maximal
 stretch of consecutive records (in ``seq`` order within one response) that
-share ``session_id``.  Runs are numbered with ``lag`` and a running ``sum`` over
-a window partitioned by ``request_id``.  Every record of a response came from
-one decoded body, so a window partition is bounded by the size of one
-response body and never by the size of a session.
-
-Copies of a record (same ``request_id`` and ``seq``) are adjacent in that
-order, so they are dropped inside the same window pass, without a shuffle of
-their own.
+share ``session_id``.
+
+Run numbering must not put a whole response into one task, because one
+response, or one group of copies, may hold a large share of all rows.  So:
+
+1. copies of a record (same ``request_id`` and ``seq``) are dropped first, by
+   an aggregation that merges them on the map side;
+2. records are windowed per ``(request_id, seq >> bucket_bits)``, so a window
+   partition never holds more than ``2**bucket_bits`` positions of one
+   response;
+3. a small table with one row per bucket carries the last session of the
+   previous bucket and the number of runs started before it, which stitches
+   the buckets of a response together.
+
+Its window runs per response over one row per bucket, so it stays small even
+for a response of billions of records.
 """
 
 from __future__ import annotations
@@ -20,32 +28,59 @@ from pyspark.sql import functions as F
 
 from metafold.operators.select import non_null
 
+# Records of one response handled by one window partition: 2^20 positions.
+BUCKET_BITS = 20
 
-def _by_response():
-    return Window.partitionBy("request_id").orderBy("seq")
 
-
-def number_runs(meta: DataFrame) -> DataFrame:
-    """Copies dropped, then ``run`` (1, 2, ... per response) and ``run_start`` added."""
-    by_response = _by_response()
-    first_copy = F.lag("seq").over(by_response)
-    once = (
-        meta.withColumn("_prev_seq", first_copy)
-        .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
-        .drop("_prev_seq")
+def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """Copies dropped, then ``run`` (1, 2, ... per response) and ``run_start`` (1 or 0) added."""
+    once = meta.dropDuplicates(["request_id", "seq"]).withColumn(
+        "_bucket", F.shiftright(F.col("seq"), int(bucket_bits))
+    )
+    w = Window.partitionBy("request_id", "_bucket").orderBy("seq")
+    prev = F.lag("session_id").over(w)
+    local = once.withColumn("_prev", prev).withColumn(
+        "_inner",
+        F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("session_id")), F.lit(1)).otherwise(F.lit(0)),
+    )
+    local = local.withColumn(
+        "_inner_runs", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    by_bucket = Window.partitionBy("request_id").orderBy("_bucket")
+    edges = (
+        local.groupBy("request_id", "_bucket")
+        .agg(
+            F.min_by("session_id", "seq").alias("_first_sid"),
+            F.max_by("session_id", "seq").alias("_last_sid"),
+            F.sum("_inner").alias("_inner_total"),
+        )
+        .withColumn("_carry", F.lag("_last_sid").over(by_bucket))
+        .withColumn(
+            "_first_start",
+            F.when(F.col("_carry").isNull() | (F.col("_carry") != F.col("_first_sid")), F.lit(1)).otherwise(F.lit(0)),
+        )
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum(F.col("_first_start") + F.col("_inner_total")).over(
+                    by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select("request_id", "_bucket", "_first_start", "_offset")
     )
-    prev = F.lag("session_id").over(by_response)
-    starts = once.withColumn(
-        "run_start",
-        F.when(prev.isNull() | (prev != F.col("session_id")), F.lit(1)).otherwise(F.lit(0)),
+    return (
+        local.join(edges, ["request_id", "_bucket"])
+        .withColumn("run_start", F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner")))
+        .withColumn("run", (F.col("_offset") + F.col("_first_start") + F.col("_inner_runs")).cast("bigint"))
+        .drop("_bucket", "_prev", "_inner", "_inner_runs", "_first_start", "_offset")
     )
-    running = by_response.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.withColumn("run", F.sum("run_start").over(running).cast("bigint"))
 
 
-def session_runs(meta: DataFrame) -> DataFrame:
+def session_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """One row per run: ``request_id, run, session_id, records, meta`` (last value wins in the run)."""
-    runs = number_runs(non_null(meta))
+    runs = number_runs(non_null(meta), bucket_bits)
     per_key = runs.groupBy("request_id", "run", "key").agg(
         F.min("session_id").alias("session_id"),
         F.count(F.lit(1)).alias("n"),
@@ -58,7 +93,29 @@ def session_runs(meta: DataFrame) -> DataFrame:
     )
 
 
-def carry_forward(meta: DataFrame) -> DataFrame:
+def _next_run_setting_key(per_key: DataFrame, bucket_bits: int) -> DataFrame:
+    """Adds ``_next``: the next run of the same response that sets the same key (NULL if none).
+
+    Like run numbering, the search is windowed per bucket of runs and stitched
+    across buckets with one row per bucket.
+    """
+    rb = per_key.withColumn("_rb", F.shiftright(F.col("run"), int(bucket_bits)))
+    w = Window.partitionBy("request_id", "key", "_rb").orderBy("run")
+    local = rb.withColumn("_lead", F.lead("run").over(w))
+    edges = (
+        rb.groupBy("request_id", "key", "_rb")
+        .agg(F.min("run").alias("_first_run"))
+        .withColumn("_following", F.lead("_first_run").over(Window.partitionBy("request_id", "key").orderBy("_rb")))
+        .select("request_id", "key", "_rb", "_following")
+    )
+    return (
+        local.join(edges, ["request_id", "key", "_rb"])
+        .withColumn("_next", F.coalesce(F.col("_lead"), F.col("_following")))
+        .drop("_rb", "_lead", "_following")
+    )
+
+
+def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """One row per run whose map holds, for every key seen so far in the response, its latest value.
 
     This is the fold of the web query route: a run inherits each key it lacks
@@ -67,16 +124,16 @@ def carry_forward(meta: DataFrame) -> DataFrame:
     exploding that interval produces exactly the output entries, so no join of
     runs against keys is needed.
     """
-    runs = number_runs(non_null(meta))
+    runs = number_runs(non_null(meta), bucket_bits)
     per_key = runs.groupBy("request_id", "run", "key").agg(
         F.max_by(F.col("value"), F.col("seq")).alias("value")
     )
     run_rows = runs.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
     last_run = run_rows.groupBy("request_id").agg(F.max("run").alias("_last"))
-    by_key = Window.partitionBy("request_id", "key").orderBy("run")
     spans = (
-        per_key.join(last_run, "request_id")
-        .withColumn("_until", F.coalesce(F.lead("run").over(by_key) - 1, F.col("_last")))
+        _next_run_setting_key(per_key, bucket_bits)
+        .join(last_run, "request_id")
+        .withColumn("_until", F.coalesce(F.col("_next") - 1, F.col("_last")))
         .select(
             "request_id",
             F.explode(F.sequence(F.col("run"), F.col("_until"))).alias("run"),
@@ -90,9 +147,9 @@ def carry_forward(meta: DataFrame) -> DataFrame:
     return run_rows.join(maps, ["request_id", "run"]).select("request_id", "run", "session_id", "meta")
 
 
-def split_sessions(meta: DataFrame) -> DataFrame:
+def split_sessions(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Sessions that are not one contiguous block: ``session_id, runs, responses, records``."""
-    runs = number_runs(meta)
+    runs = number_runs(meta, bucket_bits)
     per_response = runs.groupBy("session_id", "request_id").agg(
         F.sum("run_start").alias("runs"), F.count(F.lit(1)).alias("records")
     )
@@ -107,9 +164,9 @@ def split_sessions(meta: DataFrame) -> DataFrame:
     )
 
 
-def limit_runs(meta: DataFrame, n: int | None) -> DataFrame:
+def limit_runs(meta: DataFrame, n: int | None, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Records of the first ``n`` runs of each response; ``None`` or negative keeps all."""
-    runs = number_runs(non_null(meta))
+    runs = number_runs(non_null(meta), bucket_bits)
     if n is None or n < 0:
         return runs
     return runs.where(F.col("run") <= int(n))

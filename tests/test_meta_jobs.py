@@ -83,3 +83,11 @@ def test_top_values_grow_candidates_until_proven(spark, odd):
     m = spark.read.parquet(f"{odd}/meta_records.parquet")
     small = rows(approx_top_values(m, "ip.src", 100, first_candidates=1).collect())
     assert small == duck(odd, counts.APPROX_TOP_VALUES_SQL)
+
+
+def test_small_run_buckets_give_the_same_answers(spark, odd):
+    from metafold.operators import session_runs, split_sessions
+
+    m = spark.read.parquet(f"{odd}/meta_records.parquet")
+    assert rows(session_runs(m, 2).collect()) == duck(odd, sessions.SESSION_RUNS_SQL)
+    assert rows(split_sessions(m, 3).collect()) == duck(odd, quality.SPLIT_SESSIONS_SQL)

@@ -105,17 +105,17 @@ def _runs(rows):
 
 
 @SETTINGS
-@given(st.lists(record, min_size=1, max_size=40), st.integers(1, 5))
-def test_runs_and_carry_forward(spark, raw, parts):
+@given(st.lists(record, min_size=1, max_size=40), st.integers(1, 5), st.sampled_from([0, 1, 2, 20]))
+def test_runs_and_carry_forward(spark, raw, parts, bits):
     rows = _table(raw)
     meta = spark.createDataFrame(rows, SCHEMA).repartition(parts)
     runs = _runs(rows)
-    got = {(r.request_id, r.run): (r.session_id, r.records, dict(r.meta)) for r in session_runs(meta).collect()}
+    got = {(r.request_id, r.run): (r.session_id, r.records, dict(r.meta)) for r in session_runs(meta, bits).collect()}
     want = {}
     for req, run, sid, recs in runs:
         want[(req, run)] = (sid, len(recs), {r[3]: r[4] for r in recs})
     assert got == want
-    carried = {(r.request_id, r.run): (r.session_id, dict(r.meta)) for r in carry_forward(meta).collect()}
+    carried = {(r.request_id, r.run): (r.session_id, dict(r.meta)) for r in carry_forward(meta, bits).collect()}
     expect, state = {}, {}
     for req, run, sid, recs in runs:
         if run == 1:

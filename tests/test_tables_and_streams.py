@@ -123,7 +123,9 @@ def test_key_filters_reach_the_scan_and_no_python_runs(spark, sf001):
         assert "Python" not in p and "ArrowEval" not in p and "MapInPandas" not in p
 
 
-def test_windows_are_partitioned(spark, sf001):
+def test_windows_are_partitioned_below_one_response(spark, sf001):
     plan = _plan(sessions.session_runs(spark, sf001))
-    assert "Window [lag(seq" in plan
-    assert "[request_id" in plan.split("Window [lag(seq", 1)[1].split("\n", 1)[0]
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    per_record = [w for w in windows if "lag(session_id" in w]
+    assert per_record and all("_bucket" in w for w in per_record)
