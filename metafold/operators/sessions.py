@@ -130,11 +130,19 @@ def session_maps(meta: DataFrame) -> DataFrame:
     )
 
 
-def key_lists(meta: DataFrame, group: str = "session_id") -> DataFrame:
-    """``(group, key, values)`` with every non-NULL value of the key in record order."""
+def key_lists(meta: DataFrame, group: str = "session_id", per_response: bool = False) -> DataFrame:
+    """``(group, key, values)`` with every non-NULL value of the key in record order.
+
+    With ``per_response`` the lists are cut per response instead:
+    ``(group, key, request_id, values)``.  A response comes from one body, so
+    each row stays bounded even for a session that holds a large share of all
+    records; concatenating a session key's rows in ``request_id`` order gives
+    the full list.
+    """
+    keys = [group, "key", "request_id"] if per_response else [group, "key"]
     return (
         non_null(meta)
-        .groupBy(group, "key")
+        .groupBy(*keys)
         .agg(_ordered_values(F.collect_list(F.struct("request_id", "seq", "value"))).alias("values"))
     )
 

@@ -201,3 +201,14 @@ def test_epoch_text_to_timestamp_ignores_session_zone(spark):
     df = spark.createDataFrame([("1577836800",), ("x",), ("",), ("2026-mar-05 10:00:00",), ("99999999999999999999",)], "t string")
     got = [r.ts for r in df.select(epoch_to_timestamp("t").alias("ts")).collect()]
     assert got == [dt.datetime(2020, 1, 1), None, None, None, None]
+
+
+def test_key_lists_per_response_concatenate_to_the_full_lists(spark, meta):
+    from metafold.operators import key_lists
+
+    whole = {(r.session_id, r.key): r["values"] for r in key_lists(meta).collect()}
+    parts = {}
+    for r in sorted(key_lists(meta, per_response=True).collect(), key=lambda r: r.request_id):
+        parts.setdefault((r.session_id, r.key), []).extend(r["values"])
+    assert parts == whole
+    assert whole[(7, "action")] == ["GET", "POST"]
