@@ -122,8 +122,15 @@ FROM last GROUP BY session_id
 
 
 def pivot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per session with every ``action`` and ``alias.host`` value in record order."""
-    return fold_sessions(meta(spark, data_dir), ["action", "alias.host"], "all", all_sessions=True)
+    """The lookup's sessions (outbound PHP posts since 2020) as wide rows of ordered value lists.
+
+    Lists are built for the sessions a lookup returns, as the lookup does;
+    per-response lists (``key_lists(per_response=True)``) bound every row when
+    a whole table must be listed.
+    """
+    return fold_sessions(
+        meta(spark, data_dir), ["action", "alias.host", "ip.src"], "all", where=C.OUTBOUND_PHP_POSTS_SINCE_2020
+    )
 
 
 def session_maps(spark: SparkSession, data_dir: str) -> DataFrame:
