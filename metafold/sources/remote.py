@@ -21,7 +21,6 @@ Credentials come from the caller, never from code.
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import sys
 from collections.abc import Callable, Iterator
 
@@ -203,8 +202,3 @@ def fetch_and_store(requests: DataFrame, path: str, transport: Transport | None
     fetched = fetch_requests(stored_request_params(requests), transport, **kw)
     fetched.write.mode("errorifexists").parquet(path)
     return requests.sparkSession.read.parquet(path)
-
-
-def envelope_body(records: list[dict]) -> str:
-    """One envelope holding ``records``, as the store would send it (used by tests and tools)."""
-    return json.dumps({"flags": 0, "results": {"fields": records}})

@@ -131,3 +131,28 @@ def health(requests, responses):
             outcome = "ok" if n else "empty"
         out.append((rid, q["msg"], len(attempts.get(rid, ())), outcome, n if outcome == "ok" else 0))
     return out
+
+
+def encode(meta_rows, per_envelope=3):
+    """Bodies a store would send for meta rows: per request, records in seq order, a few per envelope.
+
+    Returns ``{request_id: body}``; values that look like integers are sent as
+    JSON numbers and groups alternate between numbers and quoted strings, as
+    stores do.
+    """
+    by_req = {}
+    for r in sorted(meta_rows, key=lambda r: (r["request_id"], r["seq"])):
+        by_req.setdefault(r["request_id"], []).append(r)
+    bodies = {}
+    for rid, recs in by_req.items():
+        envs = []
+        for i in range(0, len(recs), per_envelope):
+            fields = []
+            for r in recs[i : i + per_envelope]:
+                v = r["value"]
+                value = int(v) if v is not None and re.fullmatch(r"[1-9][0-9]{0,15}", v) else v
+                group = str(r["session_id"]) if r["id1"] % 2 else r["session_id"]
+                fields.append({"id1": r["id1"], "id2": r["id2"], "group": group, "type": r["key"], "value": value})
+            envs.append({"flags": 0, "results": {"fields": fields}})
+        bodies[rid] = json.dumps(envs[0] if len(envs) == 1 else envs)
+    return bodies

@@ -129,3 +129,21 @@ def test_windows_are_partitioned_below_one_response(spark, sf001):
     assert windows
     per_record = [w for w in windows if "lag(session_id" in w]
     assert per_record and all("_bucket" in w for w in per_record)
+
+
+def test_ingest_can_refuse_a_batch_with_bad_bodies(spark):
+    requests = spark.createDataFrame([(1, "query", "select *", "u"), (2, "query", "select *", "u")],
+                                     "request_id bigint, msg string, query string, url string")
+    # Made-up bodies: one good envelope and one truncated body.
+    responses = spark.createDataFrame(
+        [(1, 1, 200, '{"results":{"fields":[{"id1":1,"id2":1,"group":5,"type":"a","value":"x"}]}}', None),
+         (2, 1, 200, '{"results":{"fields":[', None)],
+        "request_id bigint, attempt int, status int, body string, error string",
+    )
+    table = fresh_dir(spark, "test_refuse")
+    with pytest.raises(ValueError):
+        ingest_batch(requests, responses, table, on_error="fail")
+    assert read_ingested(spark, table).count() == 0
+    ingest_batch(requests, responses, table)
+    assert read_ingested(spark, table).count() == 1
+    assert [r.request_id for r in read_ingested(spark, table, "quarantine").collect()] == [2]
