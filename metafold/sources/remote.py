@@ -139,11 +139,12 @@ def _fetch_partition(
                         break
                     try:
                         status, body = transport(verb, row.url, params, timeout)
+                        status = int(status)
                     except Exception as exc:
                         out.append((row.request_id, attempt, None, None, f"{type(exc).__name__}: {exc}", now))
                         continue
-                    out.append((row.request_id, attempt, int(status), body, None, now))
-                    if int(status) == 200 or int(status) < 500:
+                    out.append((row.request_id, attempt, status, body, None, now))
+                    if status < 500:
                         break
             yield pd.DataFrame(
                 out, columns=["request_id", "attempt", "status", "body", "error", "fetched_at"]

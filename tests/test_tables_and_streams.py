@@ -92,15 +92,19 @@ def test_fetch_with_injected_transport(spark):
             raise ConnectionError("refused")
         if q == "flaky":
             return 500, "<html>error</html>"
+        if q == "odd":
+            return None, "body without a status"
         return 200, '{"results":{"fields":[]}}'
 
     reqs = spark.createDataFrame(
         [(1, "get", "u", {"msg": "query", "query": "ok"}), (2, "post", "u", {"msg": "query", "query": "flaky"}),
-         (3, "put", "u", {"msg": "query", "query": "ok"}), (4, "GET", "u", {"msg": "query", "query": "boom"})],
+         (3, "put", "u", {"msg": "query", "query": "ok"}), (4, "GET", "u", {"msg": "query", "query": "boom"}),
+         (5, "get", "u", {"msg": "query", "query": "odd"})],
         "request_id bigint, verb string, url string, params map<string,string>",
     )
     got = sorted((r.request_id, r.attempt, r.status, r.error is None) for r in fetch_requests(reqs, transport).collect())
-    assert got == [(1, 1, 200, True), (2, 1, 500, True), (2, 2, 500, True), (3, 1, None, False), (4, 1, None, False), (4, 2, None, False)]
+    assert got == [(1, 1, 200, True), (2, 1, 500, True), (2, 2, 500, True), (3, 1, None, False),
+                   (4, 1, None, False), (4, 2, None, False), (5, 1, None, False), (5, 2, None, False)]
 
 
 def test_build_requests_writes_plain_decimal_ids(spark):
