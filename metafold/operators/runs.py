@@ -47,12 +47,16 @@ def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
         "_inner_runs", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     by_bucket = Window.partitionBy("request_id").orderBy("_bucket")
+    # The edge table reads every column of ``local`` (the count of full rows),
+    # so its plan matches the main branch and Spark reuses the shuffled records
+    # instead of scanning and windowing them a second time.
     edges = (
         local.groupBy("request_id", "_bucket")
         .agg(
             F.min_by("session_id", "seq").alias("_first_sid"),
             F.max_by("session_id", "seq").alias("_last_sid"),
             F.sum("_inner").alias("_inner_total"),
+            F.count(F.struct(*local.columns)).alias("_rows"),
         )
         .withColumn("_carry", F.lag("_last_sid").over(by_bucket))
         .withColumn(
@@ -126,10 +130,12 @@ def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """
     runs = number_runs(non_null(meta), bucket_bits)
     per_key = runs.groupBy("request_id", "run", "key").agg(
-        F.max_by(F.col("value"), F.col("seq")).alias("value")
+        F.min("session_id").alias("session_id"),
+        F.max_by(F.col("value"), F.col("seq")).alias("value"),
     )
-    run_rows = runs.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
+    run_rows = per_key.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
     last_run = run_rows.groupBy("request_id").agg(F.max("run").alias("_last"))
+    per_key = per_key.drop("session_id")
     spans = (
         _next_run_setting_key(per_key, bucket_bits)
         .join(last_run, "request_id")
