@@ -20,6 +20,7 @@ from metafold.functions.values import (
     integer_decimal,
     integer_value,
     is_integer_text,
+    underscore_keys,
     underscore_name,
 )
 
@@ -41,5 +42,6 @@ __all__ = [
     "integer_decimal",
     "integer_value",
     "is_integer_text",
+    "underscore_keys",
     "underscore_name",
 ]

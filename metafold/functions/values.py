@@ -74,6 +74,16 @@ def underscore_name(c: Column | str) -> Column:
     return F.translate(_col(c), ".", "_")
 
 
+def underscore_keys(m: Column | str) -> Column:
+    """A map with every dot in its keys turned into an underscore.
+
+    Two keys that become the same name (``a.b`` and ``a_b``) make the
+    expression fail rather than silently drop one value; session maps keep the
+    stored names for that reason.
+    """
+    return F.transform_keys(_col(m), lambda k, v: F.translate(k, ".", "_"))
+
+
 def column_name(key: str) -> str:
     """The wide-table column name of a key (dots become underscores)."""
     return key.replace(".", "_")

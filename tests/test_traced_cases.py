@@ -212,3 +212,15 @@ def test_key_lists_per_response_concatenate_to_the_full_lists(spark, meta):
         parts.setdefault((r.session_id, r.key), []).extend(r["values"])
     assert parts == whole
     assert whole[(7, "action")] == ["GET", "POST"]
+
+
+def test_underscore_keys_renames_and_refuses_collisions(spark):
+    from pyspark.errors import PySparkException
+
+    from metafold.functions import underscore_keys
+
+    df = spark.createDataFrame([({"ip.src": "a", "action": "b"},)], "m map<string,string>")
+    assert df.select(underscore_keys("m").alias("m")).first().m == {"ip_src": "a", "action": "b"}
+    clash = spark.createDataFrame([({"a.b": "1", "a_b": "2"},)], "m map<string,string>")
+    with pytest.raises(PySparkException):
+        clash.select(underscore_keys("m")).collect()
