@@ -6,7 +6,7 @@ import pytest
 
 from metafold.operators import fold_sessions, session_runs
 from metafold.sources.responses import decode_query_responses
-from tests import reference as ref
+from tests import bruteforce as ref
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
