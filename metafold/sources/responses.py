@@ -17,9 +17,8 @@ explicit order that later folds rely on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from metafold.functions.values import integer_value
@@ -97,7 +96,7 @@ def wire_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def group_id(c: str = "group"):
+def group_id(c: str = "group") -> Column:
     """Session id from a wire group: a JSON integer or a string holding one."""
     return integer_value(F.col(c))
 
@@ -253,8 +252,6 @@ def top_values_per_request(counts: DataFrame, requests: DataFrame) -> DataFrame:
     The store is sent eight times the wanted size, so ``size / 8`` (integer
     division) values are kept per request: ``request_id, rank, key, value, count``.
     """
-    from pyspark.sql import Window
-
     wanted = requests.select("request_id", (F.col("size") / 8).cast("int").alias("_keep"))
     w = Window.partitionBy("request_id").orderBy(F.col("count").desc(), F.col("value").asc())
     return (
