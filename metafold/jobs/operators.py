@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metafold.functions.predicates import eq
 from metafold.functions.values import underscore_name
 from metafold.jobs import conditions as C
-from metafold.jobs.sessions import _INBOUND_PHP_POSTS_HAVING, _LAST, _NN, meta
+from metafold.jobs.sessions import _INBOUND_PHP_POSTS_HAVING, _LAST, _NN, _OUTBOUND_SINCE_2020_HAVING, meta
 from metafold.operators import (
     carry_forward,
     fold_sessions,
@@ -67,6 +67,15 @@ def select_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_sessions(meta(spark, data_dir), BULK_KEYS, "last", where=C.DNS_OR_PHP)
 
 
+SELECT_KEYS_SQL = (
+    f"WITH {_NN}, {_LAST}, m AS (SELECT session_id FROM nn GROUP BY session_id HAVING "
+    "bool_or(key = 'service' AND regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS HUGEINT) = 53) "
+    "OR bool_or(key = 'extension' AND value = 'php')) SELECT m.session_id, "
+    + ", ".join(f"max(CASE WHEN key = '{k}' THEN value END) AS {k.replace('.', '_')}" for k in BULK_KEYS)
+    + " FROM m LEFT JOIN last USING (session_id) GROUP BY m.session_id"
+)
+
+
 def filter_eq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound sessions (``direction="inbound"``)."""
     return matching_sessions(meta(spark, data_dir), eq("direction", "inbound"))
@@ -91,12 +100,28 @@ def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_ids_from_records(hydrate(m, matching_sessions(m, C.BUSIEST_SOURCE)))
 
 
+SESSION_IDS_SQL = f"""
+WITH {_NN},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING bool_or(key = 'ip.src' AND value = '10.20.0.5'))
+SELECT DISTINCT CAST(value AS BIGINT) AS session_id FROM nn
+WHERE key = 'sessionid' AND regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+  AND session_id IN (SELECT session_id FROM m)
+"""
+
+
 def hydrate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record (NULL values included) of the outbound PHP post sessions since 2020."""
     m = meta(spark, data_dir)
     return hydrate(m, matching_sessions(m, C.OUTBOUND_PHP_POSTS_SINCE_2020))
 
 
+HYDRATE_SESSIONS_SQL = f"""
+WITH {_NN},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {_OUTBOUND_SINCE_2020_HAVING})
+SELECT session_id, request_id, seq, key, value, id1, id2 FROM meta_records WHERE session_id IN (SELECT session_id FROM m)
+"""
+
+
 def normalize_key_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct key with its column name (dots become underscores)."""
     return meta(spark, data_dir).select("key").distinct().withColumn("column", underscore_name("key"))
@@ -133,6 +158,17 @@ def pivot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+PIVOT_COLLECT_SQL = f"""
+WITH {_NN},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {_OUTBOUND_SINCE_2020_HAVING})
+SELECT m.session_id,
+  coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'action'), []) AS action,
+  coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'alias.host'), []) AS alias_host,
+  coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'ip.src'), []) AS ip_src
+FROM m JOIN nn USING (session_id) GROUP BY m.session_id
+"""
+
+
 def session_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One map of last values per session, key names as stored."""
     return maps_of(meta(spark, data_dir))

@@ -47,6 +47,10 @@ CASES = [
     (operators.top_values, operators.TOP_VALUES_SQL),
     (operators.value_counts, operators.VALUE_COUNTS_SQL),
     (operators.value_counts_multi, operators.VALUE_COUNTS_MULTI_SQL),
+    (operators.select_keys, operators.SELECT_KEYS_SQL),
+    (operators.session_ids, operators.SESSION_IDS_SQL),
+    (operators.hydrate_sessions, operators.HYDRATE_SESSIONS_SQL),
+    (operators.pivot_collect, operators.PIVOT_COLLECT_SQL),
 ]
 
 
@@ -91,3 +95,17 @@ def test_small_run_buckets_give_the_same_answers(spark, odd):
     m = spark.read.parquet(f"{odd}/meta_records.parquet")
     assert rows(session_runs(m, 2).collect()) == duck(odd, sessions.SESSION_RUNS_SQL)
     assert rows(split_sessions(m, 3).collect()) == duck(odd, quality.SPLIT_SESSIONS_SQL)
+
+
+def test_json_exports_parse_back_to_maps_and_counts(spark, odd):
+    import json
+
+    from metafold.jobs import exports
+
+    got = {r.session_id: json.loads(r.json) for r in exports.export_sessions_json(spark, odd).collect()}
+    want = {}
+    for sid, key, value in duck(odd, sessions.EXPLODE_ENTRIES_SQL):
+        want.setdefault(sid, {})[key] = value
+    assert got == want
+    counts = {r.value: json.loads(r.json) for r in exports.export_value_counts_json(spark, odd).collect()}
+    assert counts == {v: {"ip.src": v, "count": n} for _, v, n in duck(odd, counts.AGGREGATE_VALUES_SQL)}
