@@ -164,6 +164,9 @@ def fetch_requests(
     ``requests`` has ``request_id, verb, url, params`` (a string map).  Only
     ``get`` and ``post`` are sent; another verb gives an error row.  A
     transport failure or a 5xx status is retried up to ``retries`` times.
+    Requests are spread over ``partitions`` tasks (by default the cluster's
+    default parallelism), which is also the number of concurrent calls the
+    store sees.
     """
     from pyspark import cloudpickle
 
@@ -172,8 +175,8 @@ def fetch_requests(
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     send = transport or http_transport()
     rows = requests.select("request_id", "verb", "url", "params")
-    if partitions:
-        rows = rows.repartition(int(partitions))
+    n = int(partitions) if partitions else requests.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartition(n)
     return rows.mapInPandas(_fetch_partition(send, timeout, retries), RESPONSE_COLUMNS)
 
 
