@@ -107,5 +107,5 @@ def test_json_exports_parse_back_to_maps_and_counts(spark, odd):
     for sid, key, value in duck(odd, sessions.EXPLODE_ENTRIES_SQL):
         want.setdefault(sid, {})[key] = value
     assert got == want
-    counts = {r.value: json.loads(r.json) for r in exports.export_value_counts_json(spark, odd).collect()}
-    assert counts == {v: {"ip.src": v, "count": n} for _, v, n in duck(odd, counts.AGGREGATE_VALUES_SQL)}
+    objects = {r.value: json.loads(r.json) for r in exports.export_value_counts_json(spark, odd).collect()}
+    assert objects == {v: {"ip.src": v, "count": n} for _, v, n in duck(odd, counts.AGGREGATE_VALUES_SQL)}
