@@ -5,9 +5,10 @@ the ``first`` value wins, or ``all`` values are kept as a list in record order.
 Order is always the explicit ``(request_id, seq)``; bare ``first``/``last``/
 ``collect_list`` would depend on shuffle order.
 
-Wide folds compute every selected key, the session condition and the session's
-first record in a single ``groupBy("session_id")``, so a query costs one
-shuffle.  Open key sets use maps: the records are first reduced per
+Wide folds compute every selected key and the session condition in a single
+``groupBy("session_id")`` over the records of the keys they read, so a fold
+costs one shuffle.  A limited query first finds the matching sessions with a
+cheap hash aggregation and folds only their records.  Open key sets use maps: the records are first reduced per
 ``(session_id, key)`` (partial aggregation shrinks a huge session to one row per
 key and partition) and only then gathered into one map per session.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from metafold.functions.predicates import Condition, require_condition, session_flags
 from metafold.functions.values import column_name, epoch_to_timestamp
-from metafold.operators.select import non_null
+from metafold.operators.select import hydrate, matching_sessions, non_null
 from metafold.schema import record_order
 
 REPEATED = ("last", "first", "all")
@@ -206,20 +207,23 @@ def query_sessions(
 
     Sessions are ranked by their first record in ``(request_id, seq)`` order, so
     the limit is deterministic.  ``limit`` 0 gives no rows; ``None`` or a
-    negative limit keeps every session.  One aggregation computes the flags, the
-    folds and the first record; the limit then runs as a distributed top-N.
+    negative limit keeps every session.
+
+    The condition is evaluated first, over the records of its keys only, with
+    hash aggregation; a semi-join then keeps the records of matching sessions,
+    and only those go through the sort-based fold that also finds each
+    session's first record.  The limit runs as a distributed top-N.
     """
     if not keys:
         raise ValueError("a non-empty key list is required")
     where = require_condition(where)
     names = wide_names(list(keys), rename)
-    flag_aggs, combined = session_flags(where)
+    ids = matching_sessions(meta, where)
     folds = [key_fold(k, repeated).alias(f"_k{i}") for i, k in enumerate(keys)]
     grouped = (
-        non_null(meta)
+        hydrate(non_null(meta), ids)
         .groupBy("session_id")
-        .agg(*folds, *flag_aggs, F.min(record_order()).alias("_first"))
-        .where(combined)
+        .agg(*folds, F.min(record_order()).alias("_first"))
     )
     if limit is not None and limit >= 0:
         grouped = grouped.orderBy("_first").limit(int(limit))
