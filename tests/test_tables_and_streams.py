@@ -151,3 +151,22 @@ def test_ingest_can_refuse_a_batch_with_bad_bodies(spark):
     ingest_batch(requests, responses, table)
     assert read_ingested(spark, table).count() == 1
     assert [r.request_id for r in read_ingested(spark, table, "quarantine").collect()] == [2]
+
+
+def test_stream_replaces_rows_when_a_higher_attempt_arrives(spark):
+    requests = spark.createDataFrame([(1, "query", "select *", "u")], "request_id bigint, msg string, query string, url string")
+    schema = "request_id bigint, attempt int, status int, body string, error string, fetched_at timestamp_ntz"
+    # Made-up fetches of one request: a first answer, then a second, different one.
+    first = '{"results":{"fields":[{"id1":1,"id2":1,"group":5,"type":"a","value":"old"}]}}'
+    second = '{"results":{"fields":[{"id1":2,"id2":2,"group":6,"type":"b","value":"new"},{"id1":3,"id2":3,"group":6,"type":"c","value":"x"}]}}'
+    work = tempfile.mkdtemp(prefix="stream-replace-")
+    src, table, ckpt = f"{work}/src", f"{work}/table", f"{work}/ckpt"
+    spark.createDataFrame([(1, 1, 200, first, None, None)], schema).write.parquet(f"{src}/a")
+    ingest_response_stream(requests, src + "/*", table, ckpt).awaitTermination()
+    assert [r.value for r in read_ingested(spark, table).collect()] == ["old"]
+    spark.createDataFrame([(1, 2, 200, second, None, None), (1, 2, 200, second, None, None)], schema).write.parquet(f"{src}/b")
+    ingest_response_stream(requests, src + "/*", table, ckpt).awaitTermination()
+    assert sorted(r.value for r in read_ingested(spark, table).collect()) == ["new", "x"]
+    spark.createDataFrame([(1, 1, 200, first, None, None)], schema).write.parquet(f"{src}/c")
+    ingest_response_stream(requests, src + "/*", table, ckpt).awaitTermination()
+    assert sorted(r.value for r in read_ingested(spark, table).collect()) == ["new", "x"]
