@@ -28,3 +28,23 @@ def value_counts_json(counts: DataFrame, key: str) -> DataFrame:
 def write_json_lines(df: DataFrame, path: str, column: str = "json") -> None:
     """Writes one JSON object per line (the ``column`` text) to a new folder."""
     df.select(column).write.mode("errorifexists").text(path)
+
+
+def write_meta_table(meta: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Writes a meta table laid out for key-filtered reads.
+
+    Rows are range-partitioned on ``(key, session_id, request_id, seq)`` and
+    sorted the same way within each file, so every Parquet row group covers a
+    narrow range of keys and a ``key IN (...)`` filter skips the row groups of
+    other keys by their statistics.  Ranging on the full order, not on ``key``
+    alone, spreads a key or a session that holds many rows over many files.
+    """
+    spark = meta.sparkSession
+    n = int(partitions) if partitions else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["key", "session_id", "request_id", "seq"]
+    (
+        meta.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .write.mode("errorifexists")
+        .parquet(path)
+    )

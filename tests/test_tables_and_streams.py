@@ -170,3 +170,30 @@ def test_stream_replaces_rows_when_a_higher_attempt_arrives(spark):
     spark.createDataFrame([(1, 1, 200, first, None, None)], schema).write.parquet(f"{src}/c")
     ingest_response_stream(requests, src + "/*", table, ckpt).awaitTermination()
     assert sorted(r.value for r in read_ingested(spark, table).collect()) == ["new", "x"]
+
+
+def test_key_clustered_meta_table_gives_the_same_answers(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from metafold.jobs import conditions as C
+    from metafold.operators import aggregate_values
+    from metafold.sources.sinks import write_meta_table
+
+    meta = spark.read.parquet(os.path.join(sf001, "meta_records.parquet"))
+    path = fresh_dir(spark, "test_layout")
+    write_meta_table(meta, path, partitions=8)
+    clustered = spark.read.parquet(path)
+    assert sorted(clustered.collect()) == sorted(meta.collect())
+    a = sorted(aggregate_values(meta, ["ip.src"], C.INBOUND_PHP_POSTS, 100).collect())
+    b = sorted(aggregate_values(clustered, ["ip.src"], C.INBOUND_PHP_POSTS, 100).collect())
+    assert a == b
+    ranges = []
+    for f in glob.glob(f"{path}/*.parquet"):
+        md = pq.ParquetFile(f).metadata
+        col = md.schema.names.index("key")
+        for i in range(md.num_row_groups):
+            st = md.row_group(i).column(col).statistics
+            ranges.append((st.min, st.max))
+    assert len({lo for lo, _ in ranges}) > 1
