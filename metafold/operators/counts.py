@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from metafold.functions.predicates import Condition, require_condition
 from metafold.functions.values import is_integer_text
 from metafold.operators.select import hydrate, matching_sessions, non_null
+from metafold.runtime import shared_dir
 
 UNITS = ("sessions", "records")
 
@@ -171,6 +172,7 @@ def approx_top_values(meta: DataFrame, key: str, size: int = 100, first_candidat
     """
     if size is None or int(size) < 1:
         raise ValueError("size must be at least 1")
+    shared_dir(meta.sparkSession)
     rows = non_null(meta).where(F.col("key") == key).select("session_id", "value")
     records = rows.groupBy("value").agg(F.count(F.lit(1)).alias("records")).checkpoint()
     total = records.count()
