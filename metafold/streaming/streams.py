@@ -11,11 +11,14 @@ was already committed, which makes the end-to-end result exactly-once.
 * ``session_map_stream`` keeps, in the state store, the last record of every
   ``(session_id, key)`` (``max`` of ``(request_id, seq, value)``, so a late
   record still loses to a later-ordered one), and merges each micro-batch's
-  changed entries into a :class:`~metafold.plans.upsert.SessionMapTable`.
+  changed entries to a :class:`~metafold.plans.upsert.SessionMapTable` log.
   Sessions never expire, so the state grows with the number of session keys.
 * ``value_count_stream`` drops repeated ``(key, value, session_id)`` triples in
   the state store and keeps running counts per ``(key, value)``; each
-  micro-batch's changed counts are merged into a versioned counts table.
+  micro-batch appends its changed counts to a log table that keeps the largest.
+
+Every sink appends only what its micro-batch changed, so a micro-batch costs as
+much as its changes, never a rewrite of the whole table.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metafold.plans.ingest import ingest_batch
-from metafold.plans.upsert import SessionMapTable, _versions
+from metafold.plans.upsert import MaxTable, SessionMapTable
 from metafold.schema import META_SCHEMA, RESPONSES_SCHEMA
 
 
@@ -84,7 +87,7 @@ def session_map_stream(
     table = SessionMapTable(spark, table_dir)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        table.merge_last(batch)
+        table.merge_last(batch, f"e{epoch:012d}-{uuid.uuid4().hex[:12]}")
 
     return _start(last, each, checkpoint_dir, "update", available_now)
 
@@ -92,12 +95,14 @@ def session_map_stream(
 COUNTS_SCHEMA = "key string, value string, count bigint"
 
 
+def count_table(spark: SparkSession, table_dir: str) -> MaxTable:
+    """Running counts per ``(key, value)``; counts only grow, so the table keeps the largest."""
+    return MaxTable(spark, table_dir, ["key", "value"], "count", COUNTS_SCHEMA)
+
+
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed counts snapshot (empty before the first micro-batch)."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{table_dir.rstrip('/')}/v{versions[-1]:08d}")
+    """The current counts (empty before the first micro-batch)."""
+    return count_table(spark, table_dir).state().select("key", "value", "count")
 
 
 def value_count_stream(
@@ -120,15 +125,12 @@ def value_count_stream(
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
+    table = count_table(spark, table_dir)
+
     def each(batch: DataFrame, epoch: int) -> None:
-        versions = _versions(spark, table_dir)
-        nxt = (versions[-1] + 1) if versions else 1
-        merged = (
-            read_counts(spark, table_dir)
-            .unionByName(batch.select("key", "value", F.col("count").cast("bigint")))
-            .groupBy("key", "value")
-            .agg(F.max("count").alias("count"))
+        table.merge_rows(
+            batch.select("key", "value", F.col("count").cast("bigint").alias("count")),
+            f"e{epoch:012d}-{uuid.uuid4().hex[:12]}",
         )
-        merged.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/v{nxt:08d}")
 
     return _start(counts, each, checkpoint_dir, "update", available_now)

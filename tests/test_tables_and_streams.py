@@ -33,8 +33,14 @@ def _split(meta, n):
 def test_upsert_is_order_independent_and_idempotent(spark, meta):
     parts = _split(meta, 3)
     table = SessionMapTable(spark, fresh_dir(spark, "test_upsert"))
-    for i in (2, 0, 1, 0):
-        table.merge(parts[i])
+    table.merge(parts[2])
+    table.merge(parts[0])
+    table.compact()
+    table.merge(parts[1])
+    table.merge(parts[0])
+    assert _maps(table.maps()) == _maps(session_maps(meta))
+    table.compact()
+    table.compact()
     assert _maps(table.maps()) == _maps(session_maps(meta))
 
 
