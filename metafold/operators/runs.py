@@ -8,8 +8,10 @@ share ``session_id``.
 Run numbering must not put a whole response into one task, because one
 response, or one group of copies, may hold a large share of all rows.  So:
 
-1. copies of a record (same ``request_id`` and ``seq``) are dropped first, by
-   an aggregation that merges them on the map side;
+1. runs are numbered on the id columns alone: copies of a record (same
+   ``request_id`` and ``seq``) are merged by a hash aggregation on the map
+   side, and the records' keys and values join the run numbers only where a
+   fold needs them;
 2. records are windowed per ``(request_id, seq >> bucket_bits)``, so a window
    partition never holds more than ``2**bucket_bits`` positions of one
    response;
@@ -32,14 +34,20 @@ from metafold.operators.select import non_null
 BUCKET_BITS = 20
 
 
-def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
-    """Copies dropped, then ``run`` (1, 2, ... per response) and ``run_start`` (1 or 0) added."""
-    once = meta.dropDuplicates(["request_id", "seq"]).withColumn(
-        "_bucket", F.shiftright(F.col("seq"), int(bucket_bits))
+def run_positions(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """``(request_id, seq, session_id, run, run_start)``: one row per record position.
+
+    Only the three id columns take part, so copies are merged by a hash
+    aggregation on longs and the windows sort narrow rows.
+    """
+    once = (
+        meta.select("request_id", "seq", "session_id")
+        .groupBy("request_id", "seq")
+        .agg(F.min("session_id").alias("session_id"))
+        .withColumn("_bucket", F.shiftright(F.col("seq"), int(bucket_bits)))
     )
     w = Window.partitionBy("request_id", "_bucket").orderBy("seq")
-    prev = F.lag("session_id").over(w)
-    local = once.withColumn("_prev", prev).withColumn(
+    local = once.withColumn("_prev", F.lag("session_id").over(w)).withColumn(
         "_inner",
         F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("session_id")), F.lit(1)).otherwise(F.lit(0)),
     )
@@ -47,16 +55,12 @@ def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
         "_inner_runs", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     by_bucket = Window.partitionBy("request_id").orderBy("_bucket")
-    # The edge table reads every column of ``local`` (the count of full rows),
-    # so its plan matches the main branch and Spark reuses the shuffled records
-    # instead of scanning and windowing them a second time.
     edges = (
         local.groupBy("request_id", "_bucket")
         .agg(
             F.min_by("session_id", "seq").alias("_first_sid"),
             F.max_by("session_id", "seq").alias("_last_sid"),
             F.sum("_inner").alias("_inner_total"),
-            F.count(F.struct(*local.columns)).alias("_rows"),
         )
         .withColumn("_carry", F.lag("_last_sid").over(by_bucket))
         .withColumn(
@@ -78,23 +82,41 @@ def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
         local.join(edges, ["request_id", "_bucket"])
         .withColumn("run_start", F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner")))
         .withColumn("run", (F.col("_offset") + F.col("_first_start") + F.col("_inner_runs")).cast("bigint"))
-        .drop("_bucket", "_prev", "_inner", "_inner_runs", "_first_start", "_offset")
+        .select("request_id", "seq", "session_id", "run", "run_start")
+    )
+
+
+def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+    """The records with copies dropped, each with ``run`` (1, 2, ... per response) and ``run_start``."""
+    positions = run_positions(meta, bucket_bits).drop("session_id")
+    return meta.dropDuplicates(["request_id", "seq"]).join(positions, ["request_id", "seq"])
+
+
+def _key_values(meta: DataFrame, positions: DataFrame) -> DataFrame:
+    """``(request_id, run, key, value)``: the last value of each key within each run.
+
+    The wide records join the run numbers once; copies of a record carry the
+    same value, so they need not be dropped for ``max_by``.
+    """
+    return (
+        meta.select("request_id", "seq", "key", "value")
+        .join(positions.select("request_id", "seq", "run"), ["request_id", "seq"])
+        .groupBy("request_id", "run", "key")
+        .agg(F.max_by(F.col("value"), F.col("seq")).alias("value"))
     )
 
 
 def session_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """One row per run: ``request_id, run, session_id, records, meta`` (last value wins in the run)."""
-    runs = number_runs(non_null(meta), bucket_bits)
-    per_key = runs.groupBy("request_id", "run", "key").agg(
-        F.min("session_id").alias("session_id"),
-        F.count(F.lit(1)).alias("n"),
-        F.max_by(F.col("value"), F.col("seq")).alias("value"),
+    rows = non_null(meta)
+    positions = run_positions(rows, bucket_bits)
+    runs = positions.groupBy("request_id", "run").agg(
+        F.min("session_id").alias("session_id"), F.count(F.lit(1)).cast("bigint").alias("records")
     )
-    return per_key.groupBy("request_id", "run").agg(
-        F.min("session_id").alias("session_id"),
-        F.sum("n").cast("bigint").alias("records"),
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("meta"),
+    maps = _key_values(rows, positions).groupBy("request_id", "run").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("meta")
     )
+    return runs.join(maps, ["request_id", "run"]).select("request_id", "run", "session_id", "records", "meta")
 
 
 def _next_run_setting_key(per_key: DataFrame, bucket_bits: int) -> DataFrame:
@@ -128,14 +150,11 @@ def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     exploding that interval produces exactly the output entries, so no join of
     runs against keys is needed.
     """
-    runs = number_runs(non_null(meta), bucket_bits)
-    per_key = runs.groupBy("request_id", "run", "key").agg(
-        F.min("session_id").alias("session_id"),
-        F.max_by(F.col("value"), F.col("seq")).alias("value"),
-    )
-    run_rows = per_key.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
+    rows = non_null(meta)
+    positions = run_positions(rows, bucket_bits)
+    per_key = _key_values(rows, positions)
+    run_rows = positions.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
     last_run = run_rows.groupBy("request_id").agg(F.max("run").alias("_last"))
-    per_key = per_key.drop("session_id")
     spans = (
         _next_run_setting_key(per_key, bucket_bits)
         .join(last_run, "request_id")
@@ -155,7 +174,7 @@ def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
 
 def split_sessions(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Sessions that are not one contiguous block: ``session_id, runs, responses, records``."""
-    runs = number_runs(meta, bucket_bits)
+    runs = run_positions(meta, bucket_bits)
     per_response = runs.groupBy("session_id", "request_id").agg(
         F.sum("run_start").alias("runs"), F.count(F.lit(1)).alias("records")
     )
