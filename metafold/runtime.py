@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metafold.schema import TABLE_SCHEMAS
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when none is configured."""
@@ -28,8 +30,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A Parquet table ``<data_dir>/<name>.parquet``, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def write_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> DataFrame:

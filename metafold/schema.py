@@ -52,6 +52,29 @@ RESPONSES_SCHEMA = T.StructType(
     ]
 )
 
+LINES_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())]
+)
+
+API_CALLS_SCHEMA = T.StructType(
+    [
+        T.StructField("call_id", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("method", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+# Stored tables are read with these schemas, never by inference.
+TABLE_SCHEMAS = {
+    "meta_records": META_SCHEMA,
+    "upstream_requests": REQUESTS_SCHEMA,
+    "upstream_responses": RESPONSES_SCHEMA,
+    "meta_lines": LINES_SCHEMA,
+    "api_calls": API_CALLS_SCHEMA,
+}
+
 # Every leaf of a wire record is read as text: a JSON number keeps its digits,
 # a quoted number keeps its quotes off, and nothing is lost to a type mismatch.
 WIRE_RECORD = T.StructType(
