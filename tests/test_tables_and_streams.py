@@ -30,6 +30,18 @@ def _split(meta, n):
     return [meta.where(part == i) for i in range(n)]
 
 
+def test_merges_compact_themselves(spark, meta):
+    from metafold.plans.upsert import _versions
+
+    parts = _split(meta, 3)
+    path = fresh_dir(spark, "test_autocompact")
+    table = SessionMapTable(spark, path, compact_after=2)
+    for part in parts:
+        table.merge(part)
+    assert _versions(spark, path, "data") == [1]
+    assert _maps(table.maps()) == _maps(session_maps(meta))
+
+
 def test_upsert_is_order_independent_and_idempotent(spark, meta):
     parts = _split(meta, 3)
     table = SessionMapTable(spark, fresh_dir(spark, "test_upsert"))
