@@ -45,4 +45,49 @@ from metafold.operators.sessions import (
     with_timestamp,
 )
 
-__all__ = [name for name in dir() if not name.startswith("_")]
+__all__ = [
+    "aggregate_values",
+    "approx_distinct_values",
+    "approx_top_values",
+    "approx_value_sessions",
+    "carry_forward",
+    "check_sessionid_consistency",
+    "collapse_response",
+    "conflicting_values",
+    "count_by_key",
+    "dedupe_meta_records",
+    "explode_entries",
+    "fold_sessions",
+    "hydrate",
+    "key_lists",
+    "key_name_collisions",
+    "key_profile",
+    "largest_sessions",
+    "last_values",
+    "limit_runs",
+    "limit_sessions",
+    "matching_sessions",
+    "meta_id_bounds",
+    "meta_pairs",
+    "non_null",
+    "number_runs",
+    "pivot_collect",
+    "pivot_first",
+    "pivot_last",
+    "query_sessions",
+    "rank_sessions",
+    "select_keys",
+    "session_extents",
+    "session_ids_from_records",
+    "session_lists",
+    "session_maps",
+    "session_pages",
+    "session_runs",
+    "session_time",
+    "split_sessions",
+    "top_values",
+    "top_values_one_key",
+    "validate_meta_records",
+    "value_counts",
+    "with_timestamp",
+]
