@@ -224,3 +224,18 @@ def test_underscore_keys_renames_and_refuses_collisions(spark):
     clash = spark.createDataFrame([({"a.b": "1", "a_b": "2"},)], "m map<string,string>")
     with pytest.raises(PySparkException):
         clash.select(underscore_keys("m")).collect()
+
+
+def test_json_lines_sink_writes_one_object_per_line(spark, meta):
+    import json
+
+    from metafold.runtime import fresh_dir
+    from metafold.sources.sinks import sessions_json, write_json_lines
+
+    out = sessions_json(meta)
+    path = fresh_dir(spark, "test_json_lines")
+    write_json_lines(out, path)
+    written = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in spark.read.text(path).collect())
+    expected = sorted(json.dumps(json.loads(r.json), sort_keys=True) for r in out.collect())
+    assert written == expected
+    assert json.loads([r.json for r in out.collect() if r.session_id == 8][0]) == {"ip.src": "10.0.0.2", "service": "80"}
