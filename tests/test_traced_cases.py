@@ -239,3 +239,21 @@ def test_json_lines_sink_writes_one_object_per_line(spark, meta):
     expected = sorted(json.dumps(json.loads(r.json), sort_keys=True) for r in out.collect())
     assert written == expected
     assert json.loads([r.json for r in out.collect() if r.session_id == 8][0]) == {"ip.src": "10.0.0.2", "service": "80"}
+
+
+def test_explode_results_on_odd_bodies(spark):
+    from metafold.sources.responses import explode_results
+
+    # Made-up bodies of every shape a store might send.
+    bodies = {
+        1: '[{"a":1}, 5, {"results":{"fields":[1,2]}}]',
+        2: '{"flags":0,"results":{"fields":[{"type":"a"}]}}',
+        3: '"just text"',
+        4: "[]",
+        5: "{oops",
+        6: '[{"results":{}}]',
+    }
+    reqs = spark.createDataFrame([(i, "query", "select *", "u") for i in bodies], REQ_SCHEMA)
+    resps = spark.createDataFrame([(i, 1, 200, b, None) for i, b in bodies.items()], RESP_SCHEMA)
+    got = sorted(tuple(r) for r in explode_results(reqs, resps).collect())
+    assert got == [(1, 0, False, 0), (1, 1, False, 0), (1, 2, True, 2), (2, 0, True, 1), (6, 0, True, 0)]
