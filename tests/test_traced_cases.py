@@ -257,3 +257,32 @@ def test_explode_results_on_odd_bodies(spark):
     resps = spark.createDataFrame([(i, 1, 200, b, None) for i, b in bodies.items()], RESP_SCHEMA)
     got = sorted(tuple(r) for r in explode_results(reqs, resps).collect())
     assert got == [(1, 0, False, 0), (1, 1, False, 0), (1, 2, True, 2), (2, 0, True, 1), (6, 0, True, 0)]
+
+
+def test_response_health_outcomes(spark):
+    from metafold.sources.responses import response_health
+
+    reqs = spark.createDataFrame([(i, "query", "select *", "u") for i in range(1, 7)], REQ_SCHEMA)
+    # Made-up fetch attempts: none for 1, a timeout for 2, a 500 after a good answer for 3,
+    # a truncated body for 4, an empty envelope for 5, and a good answer stored twice for 6.
+    resps = spark.createDataFrame(
+        [
+            (2, 1, None, None, "ReadTimeout"),
+            (3, 1, 200, '{"results":{"fields":[{"type":"a","value":"x"}]}}', None),
+            (3, 2, 500, "<html>error</html>", None),
+            (4, 1, 200, '{"results":{"fields":[', None),
+            (5, 1, 200, '{"results":{"fields":[]}}', None),
+            (6, 1, 200, '[{"results":{"fields":[{"type":"a","value":null},{"type":"b","value":1}]}}]', None),
+            (6, 1, 200, '[{"results":{"fields":[{"type":"a","value":null},{"type":"b","value":1}]}}]', None),
+        ],
+        RESP_SCHEMA,
+    )
+    got = {r.request_id: (r.attempts, r.outcome, r.records) for r in response_health(reqs, resps).collect()}
+    assert got == {
+        1: (0, "not_fetched", 0),
+        2: (1, "failed", 0),
+        3: (2, "failed", 0),
+        4: (1, "bad_body", 0),
+        5: (1, "empty", 0),
+        6: (1, "ok", 2),
+    }
