@@ -286,3 +286,26 @@ def test_response_health_outcomes(spark):
         5: (1, "empty", 0),
         6: (1, "ok", 2),
     }
+
+
+def test_quality_checks_on_made_up_records(spark):
+    from metafold.operators import check_sessionid_consistency, key_name_collisions, validate_meta_records
+
+    schema = "request_id bigint, seq bigint, session_id bigint, key string, value string, id1 bigint, id2 bigint"
+    # Made-up records: session 1 agrees ("+0001"), 2 disagrees, 3 has no sessionid,
+    # and a few keys break the naming rules.
+    rows = [
+        (0, 0, 1, "sessionid", "+0001", 0, 0), (0, 1, 2, "sessionid", "3", 1, 1), (0, 2, 2, "sessionid", "x", 2, 2),
+        (0, 3, 3, "ip.src", "a", 3, 3), (0, 4, 3, "Ip.Src", None, 4, 4), (0, 5, 3, "ip_src", "b", 5, 5),
+        (0, 6, 3, "ÉTAT", "c", 6, 6), (0, 7, 3, "état", "d", 7, 7), (0, 8, 3, "time", "2026-mar-05", 8, 8),
+    ]
+    meta = spark.createDataFrame(rows, schema)
+    ids = {r.session_id: (r.problem, list(r["values"])) for r in check_sessionid_consistency(meta).collect()}
+    assert ids == {2: ("mismatch", ["3", "x"]), 3: ("missing", [])}
+    problems = sorted((r.seq, r.problem) for r in validate_meta_records(meta).collect())
+    assert problems == [
+        (1, "id_mismatch"), (2, "not_integer"), (4, "bad_key"), (4, "null_value"), (5, "bad_key"),
+        (6, "bad_key"), (7, "bad_key"), (8, "not_integer"),
+    ]
+    clashes = {r.column: (list(r["keys"]), r.records) for r in key_name_collisions(meta).collect()}
+    assert clashes == {"ip_src": (["Ip.Src", "ip.src", "ip_src"], 3), "état": (["ÉTAT", "état"], 2)}
