@@ -309,3 +309,11 @@ def test_quality_checks_on_made_up_records(spark):
     ]
     clashes = {r.column: (list(r["keys"]), r.records) for r in key_name_collisions(meta).collect()}
     assert clashes == {"ip_src": (["Ip.Src", "ip.src", "ip_src"], 3), "état": (["ÉTAT", "état"], 2)}
+
+
+def test_pages_follow_store_order(meta):
+    from metafold.operators import largest_sessions, session_pages
+
+    got = sorted(tuple(r) for r in session_pages(meta, page_size=2).collect())
+    assert got == [(1, 2, 6, 1, 6), (2, 1, 1, 7, 7)]
+    assert [(r.session_id, r.records, r["keys"]) for r in largest_sessions(meta, 2).collect()] == [(7, 4, 3), (8, 2, 2)]
