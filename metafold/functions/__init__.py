@@ -9,8 +9,10 @@ from metafold.functions.predicates import (
     eq_int,
     exists,
     int_between,
+    literal_seconds,
     session_flags,
     time_between,
+    time_range,
 )
 from metafold.functions.values import (
     INTEGER_TEXT,
@@ -33,8 +35,10 @@ __all__ = [
     "eq_int",
     "exists",
     "int_between",
+    "literal_seconds",
     "session_flags",
     "time_between",
+    "time_range",
     "INTEGER_TEXT",
     "column_name",
     "epoch_to_hour",

@@ -15,6 +15,8 @@ of all rows still travels as one small row per input partition.
 
 from __future__ import annotations
 
+import datetime as _dt
+import re as _re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -144,6 +146,25 @@ def time_between(lo: int | None = None, hi: int | None = None, key: str = "time"
     return int_between(key, lo, hi)
 
 
+# Month abbreviations of time literals such as 2026-mar-10 00:00:00, in calendar order.
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def literal_seconds(text: str) -> int:
+    """Epoch seconds of a ``yyyy-mmm-dd hh:mm:ss`` literal read as UTC (month in any case)."""
+    m = _re.fullmatch(r"\s*(\d{4})-([A-Za-z]{3})-(\d{1,2})\s+(\d{1,2}):(\d{2}):(\d{2})\s*", text)
+    if not m or m.group(2).lower() not in MONTHS:
+        raise ValueError(f"not a time literal: {text!r}")
+    y, mon, d, h, mi, sec = m.groups()
+    when = _dt.datetime(int(y), MONTHS.index(mon.lower()) + 1, int(d), int(h), int(mi), int(sec))
+    return int((when - _dt.datetime(1970, 1, 1)).total_seconds())
+
+
+def time_range(start: str, end: str | None = None, key: str = "time") -> Term:
+    """``time="start"-"end"`` with literal bounds such as ``2026-mar-10 00:00:00``; ``None`` leaves the end open."""
+    return time_between(literal_seconds(start), literal_seconds(end) if end is not None else None, key)
+
+
 def all_of(*conds: Condition) -> Condition:
     if not conds:
         raise ValueError("empty condition")

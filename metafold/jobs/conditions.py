@@ -6,7 +6,7 @@ predicate builders instead of query text.
 
 from __future__ import annotations
 
-from metafold.functions.predicates import eq, eq_int, exists, time_between
+from metafold.functions.predicates import eq, eq_int, exists, time_range
 
 # Inbound web posts to PHP pages: the aggregate example,
 # direction="inbound" && service=80 && action="POST" && extension="php".
@@ -14,15 +14,15 @@ INBOUND_PHP_POSTS = (
     eq("direction", "inbound") & eq_int("service", 80) & eq("action", "POST") & eq("extension", "php")
 )
 
-# Outbound PHP posts since 2020-01-01 00:00:00 UTC (epoch 1577836800), the
-# development lookup: direction="outbound" && service=80 && action="post" &&
-# extension="php" && time="2020-jan-01 00:00:00"-u.
+# Outbound PHP posts since 2020-01-01 00:00:00 UTC, the development lookup:
+# direction="outbound" && service=80 && action="post" && extension="php" &&
+# time="2020-jan-01 00:00:00"-u.
 OUTBOUND_PHP_POSTS_SINCE_2020 = (
     eq("direction", "outbound")
     & eq_int("service", 80)
     & eq("action", "post")
     & eq("extension", "php")
-    & time_between(lo=1577836800)
+    & time_range("2020-jan-01 00:00:00")
 )
 
 # Endpoint sessions: device.type="endpoint".
@@ -55,4 +55,4 @@ BUSIEST_SOURCE = eq("ip.src", "10.20.0.5")
 DNS_OR_PHP = eq_int("service", 53) | eq("extension", "php")
 
 # 2026-mar-10 00:00:00 to 2026-mar-11 00:00:00 UTC, both included.
-MARCH_10_2026 = time_between(1773100800, 1773187200)
+MARCH_10_2026 = time_range("2026-mar-10 00:00:00", "2026-mar-11 00:00:00")

@@ -317,3 +317,15 @@ def test_pages_follow_store_order(meta):
     got = sorted(tuple(r) for r in session_pages(meta, page_size=2).collect())
     assert got == [(1, 2, 6, 1, 6), (2, 1, 1, 7, 7)]
     assert [(r.session_id, r.records, r["keys"]) for r in largest_sessions(meta, 2).collect()] == [(7, 4, 3), (8, 2, 2)]
+
+
+def test_time_literals(meta):
+    from metafold.functions import literal_seconds, time_range
+
+    assert literal_seconds("2020-jan-01 00:00:00") == 1577836800
+    assert literal_seconds("2026-MAR-10 00:00:00") == 1773100800
+    with pytest.raises(ValueError):
+        literal_seconds("2026-xyz-10 00:00:00")
+    got = sorted(r.session_id for r in matching_sessions(meta, time_range("2020-jan-01 00:00:00")).collect())
+    assert got == [7]
+    assert matching_sessions(meta, time_range("2019-dec-31 00:00:00", "2019-dec-31 23:59:59")).count() == 0
