@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metafold.jobs import conditions as C
-from metafold.jobs.sessions import _INBOUND_PHP_POSTS_HAVING, _NN, meta
+from metafold.jobs.sessions import INBOUND_PHP_POSTS_HAVING, NON_NULL_CTE, meta
 from metafold.operators import (
     aggregate_values as aggregate,
     approx_distinct_values,
@@ -24,8 +24,8 @@ def aggregate_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGGREGATE_VALUES_SQL = f"""
-WITH {_NN},
-m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {_INBOUND_PHP_POSTS_HAVING})
+WITH {NON_NULL_CTE},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {INBOUND_PHP_POSTS_HAVING})
 SELECT 'ip.src' AS key, value, CAST(count(DISTINCT session_id) AS BIGINT) AS count
 FROM nn WHERE key = 'ip.src' AND session_id IN (SELECT session_id FROM m)
 GROUP BY value ORDER BY count DESC, value LIMIT 100
@@ -40,7 +40,7 @@ def aggregate_values_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AGGREGATE_VALUES_MULTI_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 m AS (SELECT session_id FROM nn GROUP BY session_id
       HAVING bool_or(key = 'device.type' AND value = 'endpoint') AND bool_or(key = 'action')),
 c AS (SELECT key, value, CAST(count(DISTINCT session_id) AS BIGINT) AS count FROM nn
@@ -56,7 +56,7 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_keys(meta(spark, data_dir)).select("key", F.col("count").cast("bigint"))
 
 
-COUNT_BY_KEY_SQL = f"WITH {_NN} SELECT key, CAST(count(*) AS BIGINT) AS count FROM nn GROUP BY key"
+COUNT_BY_KEY_SQL = f"WITH {NON_NULL_CTE} SELECT key, CAST(count(*) AS BIGINT) AS count FROM nn GROUP BY key"
 
 
 def value_counts_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def value_counts_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALUE_COUNTS_RECORDS_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT key, value, CAST(count(*) AS BIGINT) AS count FROM nn WHERE key = 'alias.host' GROUP BY key, value
 """
 
@@ -78,7 +78,7 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEY_PROFILE_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT key, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
        CAST(count(DISTINCT value) AS BIGINT) AS distinct_values,
        CAST(count(*) FILTER (WHERE regexp_full_match(value, '[+-]?[0-9]+')) AS BIGINT) AS integer_values
@@ -97,7 +97,7 @@ def approx_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPROX_VALUE_COUNTS_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT key, value, CAST(count(DISTINCT session_id) AS DOUBLE) AS sessions FROM nn
 WHERE key = 'alias.host' GROUP BY key, value
 """
@@ -109,7 +109,7 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPROX_TOP_VALUES_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT 'ip.src' AS key, value, CAST(count(DISTINCT session_id) AS DOUBLE) AS count
 FROM nn WHERE key = 'ip.src' GROUP BY value ORDER BY count(DISTINCT session_id) DESC, value LIMIT 100
 """

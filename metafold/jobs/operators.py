@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from metafold.functions.predicates import eq
 from metafold.functions.values import underscore_name
 from metafold.jobs import conditions as C
-from metafold.jobs.sessions import _INBOUND_PHP_POSTS_HAVING, _LAST, _NN, _OUTBOUND_SINCE_2020_HAVING, meta
+from metafold.jobs.sessions import INBOUND_PHP_POSTS_HAVING, LAST_VALUE_CTE, NON_NULL_CTE, OUTBOUND_SINCE_2020_HAVING, meta
 from metafold.operators import (
     carry_forward,
     fold_sessions,
@@ -68,7 +68,7 @@ def select_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_KEYS_SQL = (
-    f"WITH {_NN}, {_LAST}, m AS (SELECT session_id FROM nn GROUP BY session_id HAVING "
+    f"WITH {NON_NULL_CTE}, {LAST_VALUE_CTE}, m AS (SELECT session_id FROM nn GROUP BY session_id HAVING "
     "bool_or(key = 'service' AND regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS HUGEINT) = 53) "
     "OR bool_or(key = 'extension' AND value = 'php')) SELECT m.session_id, "
     + ", ".join(f"max(CASE WHEN key = '{k}' THEN value END) AS {k.replace('.', '_')}" for k in BULK_KEYS)
@@ -82,7 +82,7 @@ def filter_eq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_EQ_SQL = f"""
-WITH {_NN} SELECT session_id FROM nn GROUP BY session_id HAVING bool_or(key = 'direction' AND value = 'inbound')
+WITH {NON_NULL_CTE} SELECT session_id FROM nn GROUP BY session_id HAVING bool_or(key = 'direction' AND value = 'inbound')
 """
 
 
@@ -91,7 +91,7 @@ def filter_and(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching_sessions(meta(spark, data_dir), C.INBOUND_PHP_POSTS)
 
 
-FILTER_AND_SQL = f"WITH {_NN} SELECT session_id FROM nn GROUP BY session_id HAVING {_INBOUND_PHP_POSTS_HAVING}"
+FILTER_AND_SQL = f"WITH {NON_NULL_CTE} SELECT session_id FROM nn GROUP BY session_id HAVING {INBOUND_PHP_POSTS_HAVING}"
 
 
 def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_IDS_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 m AS (SELECT session_id FROM nn GROUP BY session_id HAVING bool_or(key = 'ip.src' AND value = '10.20.0.5'))
 SELECT DISTINCT CAST(value AS BIGINT) AS session_id FROM nn
 WHERE key = 'sessionid' AND regexp_full_match(value, '[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
@@ -116,8 +116,8 @@ def hydrate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HYDRATE_SESSIONS_SQL = f"""
-WITH {_NN},
-m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {_OUTBOUND_SINCE_2020_HAVING})
+WITH {NON_NULL_CTE},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {OUTBOUND_SINCE_2020_HAVING})
 SELECT session_id, request_id, seq, key, value, id1, id2 FROM meta_records WHERE session_id IN (SELECT session_id FROM m)
 """
 
@@ -136,7 +136,7 @@ def pivot_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PIVOT_LAST_SQL = f"""
-WITH {_NN}, {_LAST}
+WITH {NON_NULL_CTE}, {LAST_VALUE_CTE}
 SELECT session_id,
   max(CASE WHEN key = 'ip.src' THEN value END) AS ip_src,
   max(CASE WHEN key = 'action' THEN value END) AS action,
@@ -159,8 +159,8 @@ def pivot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PIVOT_COLLECT_SQL = f"""
-WITH {_NN},
-m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {_OUTBOUND_SINCE_2020_HAVING})
+WITH {NON_NULL_CTE},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {OUTBOUND_SINCE_2020_HAVING})
 SELECT m.session_id,
   coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'action'), []) AS action,
   coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'alias.host'), []) AS alias_host,
@@ -175,7 +175,7 @@ def session_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_MAPS_SQL = f"""
-WITH {_NN}, {_LAST}
+WITH {NON_NULL_CTE}, {LAST_VALUE_CTE}
 SELECT session_id, map_from_entries(list({{'k': key, 'v': value}})) AS meta FROM last GROUP BY session_id
 """
 
@@ -186,7 +186,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALUE_COUNTS_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT key, value, CAST(count(DISTINCT session_id) AS BIGINT) AS count FROM nn WHERE key = 'alias.host'
 GROUP BY key, value
 """
@@ -200,7 +200,7 @@ def value_counts_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALUE_COUNTS_MULTI_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT key, value, CAST(count(DISTINCT session_id) AS BIGINT) AS count FROM nn
 WHERE key IN ('ip.src', 'alias.host', 'action') GROUP BY key, value
 """
@@ -213,7 +213,7 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_VALUES_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 c AS (SELECT key, value, CAST(count(DISTINCT session_id) AS BIGINT) AS count FROM nn
       WHERE key IN ('ip.src', 'alias.host', 'action', 'service') GROUP BY key, value)
 SELECT key, value, count FROM (
@@ -227,7 +227,7 @@ def limit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIMIT_SESSIONS_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 s AS (
   SELECT session_id, min({{'r': request_id, 's': seq}}) AS first_rec,
          arg_max(CASE WHEN key = 'ip.src' THEN value END, CASE WHEN key = 'ip.src' THEN {{'r': request_id, 's': seq}} END) AS ip_src,

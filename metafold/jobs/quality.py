@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metafold.jobs.sessions import _NN, meta
+from metafold.jobs.sessions import NON_NULL_CTE, meta
 from metafold.operators import (
     check_sessionid_consistency as check_ids,
     conflicting_values as conflicts,
@@ -68,7 +68,7 @@ def check_sessionid_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CHECK_SESSIONID_CONSISTENCY_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 s AS (SELECT session_id,
         count(*) FILTER (WHERE key = 'sessionid') AS ids,
         count(*) FILTER (WHERE key = 'sessionid' AND NOT coalesce(regexp_full_match(value, '[+-]?[0-9]+')
@@ -87,7 +87,7 @@ def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFLICTING_VALUES_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 o AS (SELECT *, row_number() OVER (PARTITION BY session_id, key ORDER BY request_id, seq) AS rf,
                 row_number() OVER (PARTITION BY session_id, key ORDER BY request_id DESC, seq DESC) AS rl FROM nn)
 SELECT session_id, key, max(CASE WHEN rf = 1 THEN value END) AS first_value,

@@ -29,26 +29,26 @@ from metafold.operators import (
 from metafold.runtime import fresh_dir, read_table, write_parquet
 
 # SQL fragments: records with a value, integer-text tests, and the last value per session key.
-_NN = "nn AS (SELECT * FROM meta_records WHERE value IS NOT NULL)"
+NON_NULL_CTE = "nn AS (SELECT * FROM meta_records WHERE value IS NOT NULL)"
 
 
 def _int_eq(n: int) -> str:
     return f"(regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS HUGEINT) = {n})"
 
 
-_INBOUND_PHP_POSTS_HAVING = (
+INBOUND_PHP_POSTS_HAVING = (
     "bool_or(key = 'direction' AND value = 'inbound') AND bool_or(key = 'service' AND "
     + _int_eq(80)
     + ") AND bool_or(key = 'action' AND value = 'POST') AND bool_or(key = 'extension' AND value = 'php')"
 )
-_OUTBOUND_SINCE_2020_HAVING = (
+OUTBOUND_SINCE_2020_HAVING = (
     "bool_or(key = 'direction' AND value = 'outbound') AND bool_or(key = 'service' AND "
     + _int_eq(80)
     + ") AND bool_or(key = 'action' AND value = 'post') AND bool_or(key = 'extension' AND value = 'php')"
     " AND bool_or(key = 'time' AND regexp_full_match(value, '[+-]?[0-9]+')"
     " AND TRY_CAST(value AS HUGEINT) >= 1577836800)"
 )
-_LAST = (
+LAST_VALUE_CTE = (
     "last AS (SELECT session_id, key, value FROM (SELECT session_id, key, value, row_number() OVER "
     "(PARTITION BY session_id, key ORDER BY request_id DESC, seq DESC) AS rn FROM nn) WHERE rn = 1)"
 )
@@ -64,12 +64,12 @@ def query_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERY_SESSIONS_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 s AS (
   SELECT session_id, min((request_id, seq)) AS first_rec,
          arg_max(CASE WHEN key = 'ip.src' THEN value END,
                  CASE WHEN key = 'ip.src' THEN (request_id, seq) END) AS ip_src
-  FROM nn GROUP BY session_id HAVING {_INBOUND_PHP_POSTS_HAVING})
+  FROM nn GROUP BY session_id HAVING {INBOUND_PHP_POSTS_HAVING})
 SELECT session_id, ip_src FROM s ORDER BY first_rec LIMIT 1000
 """
 
@@ -80,8 +80,8 @@ def outbound_php_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 OUTBOUND_PHP_POST_IDS_SQL = f"""
-WITH {_NN}
-SELECT session_id FROM nn GROUP BY session_id HAVING {_OUTBOUND_SINCE_2020_HAVING}
+WITH {NON_NULL_CTE}
+SELECT session_id FROM nn GROUP BY session_id HAVING {OUTBOUND_SINCE_2020_HAVING}
 """
 
 
@@ -91,8 +91,8 @@ def outbound_php_posts_any_case(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 OUTBOUND_PHP_POSTS_ANY_CASE_SQL = (
-    f"WITH {_NN} SELECT session_id FROM nn GROUP BY session_id HAVING "
-    + _OUTBOUND_SINCE_2020_HAVING.replace("AND value = 'outbound'", "AND lower(value) = 'outbound'")
+    f"WITH {NON_NULL_CTE} SELECT session_id FROM nn GROUP BY session_id HAVING "
+    + OUTBOUND_SINCE_2020_HAVING.replace("AND value = 'outbound'", "AND lower(value) = 'outbound'")
     .replace("AND value = 'post'", "AND lower(value) = 'post'")
     .replace("AND value = 'php'", "AND lower(value) = 'php'")
 )
@@ -105,8 +105,8 @@ def lookup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKUP_SESSIONS_SQL = f"""
-WITH {_NN},
-m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {_OUTBOUND_SINCE_2020_HAVING}),
+WITH {NON_NULL_CTE},
+m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {OUTBOUND_SINCE_2020_HAVING}),
 k AS (SELECT session_id, key, list(value ORDER BY request_id, seq) AS vals
       FROM nn WHERE session_id IN (SELECT session_id FROM m) GROUP BY session_id, key)
 SELECT session_id, map_from_entries(list({{'k': key, 'v': vals}})) AS meta FROM k GROUP BY session_id
@@ -119,9 +119,9 @@ def endpoint_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENDPOINT_ACTIVITY_SESSIONS_SQL = (
-    f"WITH {_NN}, m AS (SELECT session_id FROM nn GROUP BY session_id HAVING "
+    f"WITH {NON_NULL_CTE}, m AS (SELECT session_id FROM nn GROUP BY session_id HAVING "
     "bool_or(key = 'device.type' AND value = 'endpoint') AND bool_or(key = 'action')), "
-    f"{_LAST} SELECT m.session_id, "
+    f"{LAST_VALUE_CTE} SELECT m.session_id, "
     + ", ".join(
         f"max(CASE WHEN key = '{k}' THEN value END) AS {k.replace('.', '_')}" for k in C.ENDPOINT_ACTIVITY_KEYS
     )
@@ -136,7 +136,7 @@ def select_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_ALL_SQL = f"""
-WITH {_NN}, {_LAST},
+WITH {NON_NULL_CTE}, {LAST_VALUE_CTE},
 m AS (SELECT session_id FROM nn GROUP BY session_id HAVING bool_or(key = 'ip.src' AND value = '10.20.0.5'))
 SELECT session_id, map_from_entries(list({{'k': key, 'v': value}})) AS meta
 FROM last WHERE session_id IN (SELECT session_id FROM m) GROUP BY session_id
@@ -149,7 +149,7 @@ def filter_or(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_OR_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT session_id FROM nn GROUP BY session_id
 HAVING bool_or(key = 'service' AND {_int_eq(53)}) OR bool_or(key = 'extension' AND value = 'php')
 """
@@ -161,7 +161,7 @@ def filter_exists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_EXISTS_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT session_id FROM nn GROUP BY session_id
 HAVING bool_or(key = 'device.type' AND value = 'endpoint') AND bool_or(key = 'action')
 """
@@ -173,7 +173,7 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_TIME_RANGE_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT session_id FROM nn GROUP BY session_id
 HAVING bool_or(key = 'time' AND regexp_full_match(value, '[+-]?[0-9]+')
                AND TRY_CAST(value AS HUGEINT) BETWEEN 1773100800 AND 1773187200)
@@ -187,7 +187,7 @@ def pivot_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PIVOT_FIRST_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 f AS (SELECT session_id, key, value FROM (SELECT session_id, key, value, row_number() OVER
       (PARTITION BY session_id, key ORDER BY request_id, seq) AS rn FROM nn) WHERE rn = 1)
 SELECT session_id,
@@ -207,7 +207,7 @@ def epoch_to_ts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EPOCH_TO_TS_SQL = f"""
-WITH {_NN}, {_LAST}
+WITH {NON_NULL_CTE}, {LAST_VALUE_CTE}
 SELECT session_id, value AS time,
   CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN make_timestamp(TRY_CAST(value AS BIGINT) * 1000000) END AS ts
 FROM last WHERE key = 'time'
@@ -223,7 +223,7 @@ def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_TIMELINE_SQL = f"""
-WITH {_NN}, {_LAST}
+WITH {NON_NULL_CTE}, {LAST_VALUE_CTE}
 SELECT date_trunc('hour', make_timestamp(TRY_CAST(value AS BIGINT) * 1000000)) AS hour,
        CAST(count(*) AS BIGINT) AS sessions
 FROM last WHERE key = 'time' AND regexp_full_match(value, '[+-]?[0-9]+') GROUP BY 1
@@ -249,7 +249,7 @@ def typed_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TYPED_SESSION_TABLE_SQL = f"""
-WITH {_NN}, {_LAST},
+WITH {NON_NULL_CTE}, {LAST_VALUE_CTE},
 w AS (SELECT session_id,
   max(CASE WHEN key = 'sessionid' THEN value END) AS sessionid,
   max(CASE WHEN key = 'time' THEN value END) AS time,
@@ -274,7 +274,7 @@ def collapse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLAPSE_RESPONSE_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 l AS (SELECT request_id, key, value FROM (SELECT request_id, key, value, row_number() OVER
       (PARTITION BY request_id, key ORDER BY seq DESC) AS rn FROM nn) WHERE rn = 1)
 SELECT request_id, map_from_entries(list({{'k': key, 'v': value}})) AS meta FROM l GROUP BY request_id
@@ -287,7 +287,7 @@ def record_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 META_PAIRS_SQL = f"""
-WITH {_NN}
+WITH {NON_NULL_CTE}
 SELECT DISTINCT request_id, seq, session_id, map_from_entries([{{'k': key, 'v': value}}]) AS pair FROM nn
 """
 
@@ -297,7 +297,7 @@ def session_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_entries(session_maps(meta(spark, data_dir)))
 
 
-EXPLODE_ENTRIES_SQL = f"WITH {_NN}, {_LAST} SELECT session_id, key, value FROM last"
+EXPLODE_ENTRIES_SQL = f"WITH {NON_NULL_CTE}, {LAST_VALUE_CTE} SELECT session_id, key, value FROM last"
 
 
 def session_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,7 +306,7 @@ def session_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_RUNS_SQL = f"""
-WITH {_NN},
+WITH {NON_NULL_CTE},
 d AS (SELECT DISTINCT request_id, seq, session_id, key, value FROM nn),
 s AS (SELECT *, CASE WHEN lag(session_id) OVER (PARTITION BY request_id ORDER BY seq) = session_id
                 THEN 0 ELSE 1 END AS st FROM d),
