@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.llm import decontamination, language, pii, toxicity, url_filter
+from metafold.llm import decontamination, embedding_dedup, language, pii, simhash, toxicity, url_filter
 from metafold.llm.sampling import held_out
 from metafold.runtime import read_table
 
@@ -66,3 +66,15 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     index = url_filter.build_index(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
     judged = url_filter.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), index)
     return judged.select("page_id", "url_verdict.*")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), simhash.as_hex(F.col("print")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with the number of near copies, the group it belongs to, and whether it stands for the group."""
+    found = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
