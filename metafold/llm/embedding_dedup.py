@@ -32,8 +32,8 @@ def plan_tables(rows: int, threshold: float, recall: float) -> tuple[int, int]:
 
 def sides(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
     """(vectors, tables) numbers whose bits tell the sides of each table's hyperplanes."""
-    normals = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], tables * planes))
-    bits = (vectors @ normals > 0).reshape(len(vectors), tables, planes)
+    normals = np.random.default_rng(vectors.shape[1]).standard_normal((tables * planes, vectors.shape[1]))  # fewer tables have the same first rows
+    bits = (vectors @ normals.T > 0).reshape(len(vectors), tables, planes)
     return bits @ (1 << np.arange(planes))
 
 
