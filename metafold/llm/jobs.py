@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.llm import decontamination, embedding_dedup, language, pii, simhash, toxicity, url_filter
+from metafold.llm import decontamination, embedding_dedup, language, pii, repeated_text, simhash, toxicity, url_filter
 from metafold.llm.sampling import held_out
 from metafold.runtime import read_table
 
@@ -78,3 +78,9 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with the number of near copies, the group it belongs to, and whether it stands for the group."""
     found = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur more than once."""
+    left = repeated_text.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
