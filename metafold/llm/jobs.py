@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.llm import decontamination, embedding_dedup, language, pii, repeated_text, simhash, toxicity, url_filter
+from metafold.llm import decontamination, embedding_dedup, language, mixing, pii, repeated_text, simhash, toxicity, url_filter
 from metafold.llm.sampling import held_out
 from metafold.runtime import read_table
 
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur more than once."""
     left = repeated_text.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training order of all documents, with small sources repeated up to twice."""
+    return mixing.mix(read_table(spark, data_dir, "documents")).select("doc_id", "source", "mix_pass", "mix_position")
