@@ -1,4 +1,8 @@
-"""Streaming and table-maintenance jobs: each runs to the end of the available input."""
+"""Streaming and table-maintenance jobs: each runs to the end of the available input.
+
+The ``*`` after a table's name lets a stream read it whether it is a single
+file or a folder of part files.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +24,7 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "upstream_requests")
     work = fresh_dir(spark, "stream_ingest_responses")
     query = ingest_response_stream(
-        requests, data_dir, f"{work}/table", f"{work}/checkpoint", path_glob="upstream_responses.parquet"
+        requests, f"{data_dir}/upstream_responses.parquet*", f"{work}/table", f"{work}/checkpoint"
     )
     query.awaitTermination()
     return read_ingested(spark, f"{work}/table", "rows", "query")
@@ -30,7 +34,7 @@ def stream_session_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintains session maps from streamed meta records and returns the final maps."""
     work = fresh_dir(spark, "stream_session_maps")
     query = session_map_stream(
-        spark, data_dir, f"{work}/table", f"{work}/checkpoint", path_glob="meta_records.parquet"
+        spark, f"{data_dir}/meta_records.parquet*", f"{work}/table", f"{work}/checkpoint"
     )
     query.awaitTermination()
     return SessionMapTable(spark, f"{work}/table").maps()
@@ -41,11 +45,10 @@ def stream_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = fresh_dir(spark, "stream_value_counts")
     query = value_count_stream(
         spark,
-        data_dir,
+        f"{data_dir}/meta_records.parquet*",
         ["ip.src", "alias.host"],
         f"{work}/table",
         f"{work}/checkpoint",
-        path_glob="meta_records.parquet",
     )
     query.awaitTermination()
     return read_counts(spark, f"{work}/table")

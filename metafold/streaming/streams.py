@@ -8,17 +8,13 @@ was already committed, which makes the end-to-end result exactly-once.
 
 * ``ingest_response_stream`` decodes fetch results into the ledger-based meta
   table of :mod:`metafold.plans.ingest`.
-* ``session_map_stream`` keeps, in the state store, the last record of every
-  ``(session_id, key)`` (``max`` of ``(request_id, seq, value)``, so a late
-  record still loses to a later-ordered one), and merges each micro-batch's
-  changed entries to a :class:`~metafold.plans.upsert.SessionMapTable` log.
-  Sessions never expire, so the state grows with the number of session keys.
-* ``value_count_stream`` drops repeated ``(key, value, session_id)`` triples in
-  the state store and keeps running counts per ``(key, value)``; each
-  micro-batch appends its changed counts to a log table that keeps the largest.
-
-Every sink appends only what its micro-batch changed, so a micro-batch costs as
-much as its changes, never a rewrite of the whole table.
+* ``session_map_stream`` appends each micro-batch's last record of every
+  ``(session_id, key)`` to a :class:`~metafold.plans.upsert.SessionMapTable`.
+* ``value_count_stream`` appends each micro-batch's distinct ``(key, value,
+  session_id)``; readers count the distinct sessions.
+
+The last two keep no streaming state: what they append may repeat and come in
+any order, and every micro-batch costs as much as its own records.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metafold.plans.ingest import ingest_batch
-from metafold.plans.upsert import MaxTable, SessionMapTable
+from metafold.plans.upsert import SessionMapTable, read_log
 from metafold.schema import META_SCHEMA, RESPONSES_SCHEMA
 
 
@@ -79,30 +75,17 @@ def session_map_stream(
 ) -> StreamingQuery:
     """Maintains per-session maps, last value by record order winning, as meta records stream in."""
     stream = _reader(spark, META_SCHEMA, source_dir, path_glob, max_files)
-    last = (
-        stream.where(F.col("value").isNotNull())
-        .groupBy("session_id", "key")
-        .agg(F.max(F.struct("request_id", "seq", "value")).alias("last"))
-    )
     table = SessionMapTable(spark, table_dir)
-
-    def each(batch: DataFrame, epoch: int) -> None:
-        table.merge_last(batch, f"e{epoch:012d}-{uuid.uuid4().hex[:12]}")
-
-    return _start(last, each, checkpoint_dir, "update", available_now)
+    return _start(stream, lambda batch, epoch: table.merge(batch), checkpoint_dir, "append", available_now)
 
 
-COUNTS_SCHEMA = "key string, value string, count bigint"
-
-
-def count_table(spark: SparkSession, table_dir: str) -> MaxTable:
-    """Running counts per ``(key, value)``; counts only grow, so the table keeps the largest."""
-    return MaxTable(spark, table_dir, ["key", "value"], "count", COUNTS_SCHEMA)
+SIGHTINGS_SCHEMA = "key string, value string, session_id bigint"
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current counts (empty before the first micro-batch)."""
-    return count_table(spark, table_dir).state().select("key", "value", "count")
+    """The current ``(key, value, count)`` of distinct sessions (no rows before the first micro-batch)."""
+    seen = read_log(spark, table_dir, SIGHTINGS_SCHEMA).distinct()
+    return seen.groupBy("key", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
 def value_count_stream(
@@ -115,22 +98,11 @@ def value_count_stream(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running counts of distinct sessions per value of ``keys`` as meta records stream in."""
+    """Logs which sessions have each value of ``keys``; :func:`read_counts` counts them."""
     stream = _reader(spark, META_SCHEMA, source_dir, path_glob, max_files)
-    counts = (
-        stream.where(F.col("value").isNotNull() & F.col("key").isin(list(keys)))
-        .select("key", "value", "session_id")
-        .dropDuplicates(["key", "value", "session_id"])
-        .groupBy("key", "value")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-
-    table = count_table(spark, table_dir)
+    seen = stream.where(F.col("value").isNotNull() & F.col("key").isin(list(keys))).select("key", "value", "session_id")
 
     def each(batch: DataFrame, epoch: int) -> None:
-        table.merge_rows(
-            batch.select("key", "value", F.col("count").cast("bigint").alias("count")),
-            f"e{epoch:012d}-{uuid.uuid4().hex[:12]}",
-        )
+        batch.distinct().write.mode("append").parquet(table_dir)
 
-    return _start(counts, each, checkpoint_dir, "update", available_now)
+    return _start(seen, each, checkpoint_dir, "append", available_now)

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from metafold.jobs import counts, sessions
+from metafold.jobs import counts, sessions, streams
 from metafold.operators import session_maps, value_counts
 from metafold.plans.ingest import ingest_batch, read_ingested
 from metafold.plans.upsert import SessionMapTable
@@ -30,30 +30,36 @@ def _split(meta, n):
     return [meta.where(part == i) for i in range(n)]
 
 
-def test_merges_compact_themselves(spark, meta):
-    from metafold.plans.upsert import _versions
-
-    parts = _split(meta, 3)
-    path = fresh_dir(spark, "test_autocompact")
-    table = SessionMapTable(spark, path, compact_after=2)
-    for part in parts:
-        table.merge(part)
-    assert _versions(spark, path, "data") == [1]
-    assert _maps(table.maps()) == _maps(session_maps(meta))
-
-
-def test_upsert_is_order_independent_and_idempotent(spark, meta):
+def test_merges_are_order_independent_and_idempotent(spark, meta):
     parts = _split(meta, 3)
     table = SessionMapTable(spark, fresh_dir(spark, "test_upsert"))
-    table.merge(parts[2])
-    table.merge(parts[0])
-    table.compact()
-    table.merge(parts[1])
-    table.merge(parts[0])
-    assert _maps(table.maps()) == _maps(session_maps(meta))
-    table.compact()
-    table.compact()
+    assert table.maps().count() == 0
+    for part in (parts[2], parts[0], parts[1], parts[0]):
+        table.merge(part)
     assert _maps(table.maps()) == _maps(session_maps(meta))
+    smaller = table.compact_to(fresh_dir(spark, "test_compact"))
+    smaller.merge(parts[1])
+    assert _maps(smaller.maps()) == _maps(session_maps(meta))
+
+
+def test_streaming_jobs_read_tables_of_part_files(spark, odd):
+    folder = tempfile.mkdtemp(prefix="part-files-")
+    for name in ("meta_records", "upstream_requests", "upstream_responses"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.stream_session_maps, streams.stream_value_counts, streams.stream_ingest_responses):
+        want = sorted(str(r) for r in job(spark, odd).select(F.to_json(F.struct("*"))).collect())
+        assert want and sorted(str(r) for r in job(spark, folder).select(F.to_json(F.struct("*"))).collect()) == want
+
+
+def test_a_large_session_is_not_folded_where_it_was_joined(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(sessions.lookup_sessions(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joined = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "_part" in joined
 
 
 def test_session_map_stream_restarts_with_late_records(spark, meta):
