@@ -44,13 +44,21 @@ def matching_sessions(meta: DataFrame, cond: Condition) -> DataFrame:
     )
 
 
-def hydrate(meta: DataFrame, ids: DataFrame) -> DataFrame:
-    """Every record of the given sessions (a left-semi join on ``session_id``)."""
-    return meta.join(ids.select("session_id"), "session_id", "left_semi")
+def hydrate(meta: DataFrame, ids: DataFrame, parts: int = 16) -> DataFrame:
+    """Every record of the given sessions (a left-semi join on ``session_id``).
+
+    A session's records are spread over ``parts`` join keys, and its id is
+    repeated for each, so that a session with a large share of all records
+    isn't joined, or folded afterwards, in a single task.
+    """
+    place = [c for c in ("request_id", "seq") if c in meta.columns] or meta.columns
+    part = F.pmod(F.xxhash64(*place), F.lit(parts))
+    spread = ids.select("session_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("_part"))
+    return meta.withColumn("_part", part).join(spread, ["session_id", "_part"], "left_semi").drop("_part")
 
 
 def session_ids_from_records(meta: DataFrame) -> DataFrame:
     """Distinct session ids named by ``sessionid`` records (digits only)."""
     rows = non_null(meta).where(F.col("key") == "sessionid")
-    ids = F.when(F.col("value").rlike(r"^[0-9]+$"), F.col("value").try_cast("bigint"))
+    ids = F.when(F.col("value").rlike(r"^[0-9]+\z"), F.col("value").try_cast("bigint"))
     return rows.select(ids.alias("session_id")).where(F.col("session_id").isNotNull()).distinct()
