@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal integer text: an optional sign, then digits only (leading zeros allowed).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final newline.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # Epoch seconds that still name a valid timestamp (years 0001 to 9999).
 _MIN_EPOCH = -62135596800
@@ -43,6 +44,23 @@ def integer_decimal(c: Column | str) -> Column:
     return F.when(is_integer_text(c), c.try_cast("decimal(38,0)"))
 
 
+def is_json(c: Column | str) -> Column:
+    """True when the whole text is one JSON value; false for NULL.
+
+    The parsers stop after the first value.  Wrapped in brackets and in an
+    object, the text parses both ways only if nothing but white space follows.
+    """
+    c = _col(c)
+    one = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    alone = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(one & alone, F.lit(False))
+
+
+def keep_number_text(c: Column | str) -> Column:
+    """JSON text with every number under a ``value`` member put in quotes, so that ``1.50`` keeps its digits."""
+    return F.regexp_replace(_col(c), r'("value"\s*:\s*)(-?[0-9][0-9.eE+-]*)', r'$1"$2"')
+
+
 def epoch_to_timestamp(c: Column | str) -> Column:
     """Epoch seconds text as a UTC ``timestamp_ntz``; NULL when not integer text.
 

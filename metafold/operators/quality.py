@@ -16,7 +16,7 @@ from metafold.operators.select import non_null
 from metafold.schema import META_COLUMNS, record_order
 
 # A well-formed key: lower-case ASCII letters and digits in parts joined by single dots.
-KEY_NAME = r"^[a-z0-9]+(\.[a-z0-9]+)*$"
+KEY_NAME = r"^[a-z0-9]+(\.[a-z0-9]+)*\z"
 
 # Keys whose values must be decimal integer text.
 INTEGER_KEYS = ("time", "sessionid", "service")

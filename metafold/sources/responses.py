@@ -5,7 +5,8 @@ or a JSON array of envelopes.  A values response has the same shape, with
 records carrying ``type``, ``value`` and ``count``.
 
 Bodies are parsed in the JVM with ``from_json`` against an explicit schema whose
-leaves are all text, so a JSON number keeps its digits, a quoted group is the
+leaves are all text, after numbers under ``value`` were put in quotes to keep
+their digits; a quoted group is the
 same as a bare one, and no type mismatch can null out a whole body.  A lone
 envelope parses as an array of one.  A body that is not JSON, or JSON of
 another shape, parses to NULL and is reported instead of silently giving no
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metafold.functions.values import integer_value
+from metafold.functions.values import integer_value, is_json, keep_number_text
 from metafold.schema import ENVELOPE_SHIFT, WIRE_ELEMENTS, WIRE_ENVELOPE
 
 _ENVELOPES = T.ArrayType(WIRE_ENVELOPE)
@@ -52,7 +53,9 @@ def for_messages(requests: DataFrame, msg: str, query_pattern: str | None = None
 
 def parse_bodies(chosen: DataFrame) -> DataFrame:
     """Adds ``envelopes`` (NULL when the body is not an envelope or an array of envelopes)."""
-    return chosen.withColumn("envelopes", F.from_json(F.col("body"), _ENVELOPES))
+    parsed = F.from_json(keep_number_text("body"), _ENVELOPES, {"allowSingleQuotes": "false"})
+    found = chosen.withColumn("envelopes", F.when(is_json("body"), parsed))
+    return found.withColumn("envelopes", F.when(~F.exists("envelopes", lambda e: e.isNull()), F.col("envelopes")))
 
 
 def bad_bodies(parsed: DataFrame) -> DataFrame:
@@ -191,8 +194,9 @@ def explode_results(requests: DataFrame, responses: DataFrame, msg: str = "query
     chosen = latest_attempts(responses).join(for_messages(requests, msg), "request_id", "left_semi")
     body = F.col("body")
     elements = (
-        F.when(F.json_object_keys(body).isNotNull(), F.array(body))
-        .when(F.json_array_length(body).isNotNull(), F.from_json(body, WIRE_ELEMENTS))
+        F.when(~is_json(body), F.lit(None))
+        .when(F.json_object_keys(body).isNotNull(), F.array(body))
+        .when(F.json_array_length(body).isNotNull(), F.from_json(body, WIRE_ELEMENTS, {"allowSingleQuotes": "false"}))
     )
     elems = chosen.select("request_id", F.posexplode(elements).alias("pos", "elem"))
     keys = F.json_object_keys(F.col("elem"))
@@ -219,7 +223,7 @@ def response_health(requests: DataFrame, responses: DataFrame) -> DataFrame:
     entries = F.aggregate(
         F.col("envelopes"),
         F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.coalesce(F.size(e["results"]["fields"]), F.lit(0)).cast("bigint"),
+        lambda acc, e: acc + F.coalesce(F.array_size(e["results"]["fields"]), F.lit(0)).cast("bigint"),
     )
     outcome = (
         F.when(F.coalesce(F.col("status"), F.lit(0)) != 200, F.lit("failed"))
@@ -274,7 +278,7 @@ def lookup_ids(requests: DataFrame, responses: DataFrame) -> DataFrame:
     ).select("request_id", "url")
     chosen = latest_attempts(responses).join(lookups.select("request_id"), "request_id", "left_semi")
     recs = wire_records(parse_bodies(chosen))
-    ids = recs.where((F.col("type") == "sessionid") & F.col("value").rlike(r"^[0-9]+$")).select(
+    ids = recs.where((F.col("type") == "sessionid") & F.col("value").rlike(r"^[0-9]+\z")).select(
         "request_id", F.col("value").try_cast("bigint").alias("session_id")
     )
     return ids.where(F.col("session_id").isNotNull()).join(lookups, "request_id").select("session_id", "url")
