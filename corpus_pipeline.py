@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from metafold.llm import decontamination, language, mixing, pii, simhash
 from metafold.runtime import fresh_dir, read_table, write_parquet
 
-#: Share of a text's letter sequences that its language must know.  Prose has over 0.8.
+#: Share of a text's letter sequences that its language must know.  Prose has over 0.8; a few words can have none.
 LEAST_SCORE = 0.05
+FEW_WORDS = 50  # characters
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters or in no known language; the others get the language found."""
     found = language.identify(docs, language.train(docs), out_col="_language")
-    kept = found.where((F.col("_language.language") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_SCORE))
+    kept = found.where((F.col("_language.language") != language.UNKNOWN) & ((F.col("_language.score") >= LEAST_SCORE) | (F.length("text") <= FEW_WORDS)))
     return kept.withColumn("lang", F.col("_language.language")).drop("_language")
 
 
