@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from metafold.functions.predicates import Condition, require_condition
 from metafold.functions.values import is_integer_text
 from metafold.operators.select import hydrate, matching_sessions, non_null
-from metafold.runtime import shared_dir
 
 UNITS = ("sessions", "records")
 
@@ -159,39 +158,12 @@ def approx_value_sessions(meta: DataFrame, key: str) -> DataFrame:
     return value_counts(meta, [key]).select("key", "value", F.col("count").cast("double").alias("sessions"))
 
 
-def approx_top_values(meta: DataFrame, key: str, size: int = 100, first_candidates: int = 1024) -> DataFrame:
-    """The ``size`` values of ``key`` in the most sessions, counting sessions only for candidates.
+def approx_top_values(meta: DataFrame, key: str, size: int = 100) -> DataFrame:
+    """The ``size`` values of ``key`` in the most sessions, ties to the smaller value.
 
-    A value's record count bounds its session count from above, and record
-    counts need no distinct step.  The values with the most records are
-    recounted exactly; once the ``size``-th exact count exceeds the record
-    count of every value left out, no other value can enter the result, so the
-    answer is the exact top ``size``.  The candidate set starts at
-    ``first_candidates`` values and grows four-fold until that holds.  Only
-    two numbers per round reach the driver.
+    Exact, for the reason given at :func:`approx_value_sessions`.
     """
     if size is None or int(size) < 1:
         raise ValueError("size must be at least 1")
-    shared_dir(meta.sparkSession)
-    rows = non_null(meta).where(F.col("key") == key).select("session_id", "value")
-    records = rows.groupBy("value").agg(F.count(F.lit(1)).alias("records")).checkpoint()
-    total = records.count()
-    m = max(int(first_candidates), 2 * int(size))
-    while True:
-        ranked = records.orderBy(F.col("records").desc(), F.col("value").asc())
-        candidates = ranked.limit(m)
-        exact = (
-            rows.join(candidates.select("value"), "value", "left_semi")
-            .distinct()
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("count"))
-        )
-        top = exact.orderBy(F.col("count").desc(), F.col("value").asc()).limit(int(size))
-        if m >= total:
-            break
-        kth = top.agg(F.min("count"), F.count(F.lit(1))).first()
-        left_out = ranked.offset(m).limit(1).select("records").first()
-        if kth[1] >= int(size) and (left_out is None or kth[0] > left_out[0]):
-            break
-        m *= 4
-    return top.select(F.lit(key).alias("key"), "value", F.col("count").cast("double").alias("count"))
+    top = value_counts(meta, [key]).orderBy(F.col("count").desc(), F.col("value").asc()).limit(int(size))
+    return top.select("key", "value", F.col("count").cast("double").alias("count"))

@@ -123,12 +123,20 @@ def http_transport(auth: tuple[str, str] | None = None, verify: bool = True) ->
     return send
 
 
+HELD_CHARS = 4 << 20
+
+
+def _frame(attempts: list[tuple]) -> pd.DataFrame:
+    columns = ["request_id", "attempt", "status", "body", "error", "fetched_at"]
+    return pd.DataFrame(attempts, columns=columns).astype({"status": "Int32", "attempt": "int32"})
+
+
 def _fetch_partition(
     transport: Transport, timeout: float, retries: int
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, held = [], 0
             for row in batch.itertuples(index=False):
                 params = dict(row.params) if row.params is not None else {}
                 verb = (row.verb or "").lower()
@@ -144,11 +152,13 @@ def _fetch_partition(
                         out.append((row.request_id, attempt, None, None, f"{type(exc).__name__}: {exc}", now))
                         continue
                     out.append((row.request_id, attempt, status, body, None, now))
+                    held += len(body or "")
                     if status < 500:
                         break
-            yield pd.DataFrame(
-                out, columns=["request_id", "attempt", "status", "body", "error", "fetched_at"]
-            ).astype({"status": "Int32", "attempt": "int32"})
+                if held > HELD_CHARS:  # bodies are large: pass them on before the batch is through
+                    yield _frame(out)
+                    out, held = [], 0
+            yield _frame(out)
     return run
 
 

@@ -81,11 +81,11 @@ def test_approximate_counts_are_within_their_errors(spark, request, folder):
     assert all(abs(est[k] - n) <= 0.05 * n for k, n in per_key)
 
 
-def test_top_values_grow_candidates_until_proven(spark, odd):
+def test_top_values_by_sessions(spark, odd):
     from metafold.operators import approx_top_values
 
     m = spark.read.parquet(f"{odd}/meta_records.parquet")
-    small = rows(approx_top_values(m, "ip.src", 100, first_candidates=1).collect())
+    small = rows(approx_top_values(m, "ip.src", 100).collect())
     assert small == duck(odd, counts.APPROX_TOP_VALUES_SQL)
 
 
