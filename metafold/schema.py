@@ -71,8 +71,10 @@ TABLE_SCHEMAS = {
     "meta_records": META_SCHEMA,
     "upstream_requests": REQUESTS_SCHEMA,
     "upstream_responses": RESPONSES_SCHEMA,
+    "refetched_responses": RESPONSES_SCHEMA,
     "meta_lines": LINES_SCHEMA,
     "api_calls": API_CALLS_SCHEMA,
+    "report_calls": API_CALLS_SCHEMA,
 }
 
 # Every leaf of a wire record is read as text: a JSON number keeps its digits,

@@ -58,31 +58,34 @@ def parse_bodies(chosen: DataFrame) -> DataFrame:
     return found.withColumn("envelopes", F.when(~F.exists("envelopes", lambda e: e.isNull()), F.col("envelopes")))
 
 
+def body_problem() -> Column:
+    """Why a parsed body cannot be decoded; NULL when it can."""
+    unreadable = F.when(F.col("body").isNull(), F.lit("empty body")).otherwise(
+        F.lit("body is not an envelope or an array of envelopes")
+    )
+    return F.when(F.col("envelopes").isNull(), unreadable)
+
+
 def bad_bodies(parsed: DataFrame) -> DataFrame:
     """``(request_id, error)`` for bodies that cannot be decoded."""
-    return parsed.where(F.col("envelopes").isNull()).select(
-        "request_id",
-        F.when(F.col("body").isNull(), F.lit("empty body"))
-        .otherwise(F.lit("body is not an envelope or an array of envelopes"))
-        .alias("error"),
-    )
+    return parsed.where(F.col("envelopes").isNull()).select("request_id", body_problem().alias("error"))
 
 
-def wire_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def wire_records(parsed: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
     """Raw records of decoded bodies, in body order, every leaf still text.
 
     Columns: ``request_id, seq, envelope, field, id1, id2, group, type, value,
     count`` and any ``keep`` columns of ``parsed``.  Envelopes without
-    ``results`` or with empty ``fields`` add nothing.
+    ``results`` or with empty ``fields`` add nothing; with ``outer`` they, and
+    bodies without any envelope, each give a row whose ``seq`` is NULL.
     """
-    envs = parsed.where(F.col("envelopes").isNotNull()).select(
-        "request_id", *keep, F.posexplode("envelopes").alias("envelope", "env")
-    )
+    explode = F.posexplode_outer if outer else F.posexplode
+    envs = parsed.select("request_id", *keep, explode("envelopes").alias("envelope", "env"))
     recs = envs.select(
         "request_id",
         *keep,
         "envelope",
-        F.posexplode(F.col("env.results.fields")).alias("field", "rec"),
+        explode(F.col("env.results.fields")).alias("field", "rec"),
     )
     return recs.select(
         "request_id",
@@ -104,6 +107,13 @@ def group_id(c: str = "group") -> Column:
     return integer_value(F.col(c))
 
 
+def record_problem() -> Column:
+    """Why a wire record cannot be kept as a meta record; NULL when it can."""
+    return F.when(group_id().isNull(), F.lit("group is not an integer")).when(
+        F.col("type").isNull(), F.lit("record has no type")
+    )
+
+
 def records_to_meta(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Wire records to meta rows, and ``(request_id, seq, error)`` for records that cannot be kept.
 
@@ -111,12 +121,7 @@ def records_to_meta(records: DataFrame, keep: tuple[str, ...] = ()) -> tuple[Dat
     error); records whose group is not an integer, or that have no type, are
     quarantined.
     """
-    with_id = records.withColumn("session_id", group_id())
-    problem = (
-        F.when(F.col("session_id").isNull(), F.lit("group is not an integer"))
-        .when(F.col("type").isNull(), F.lit("record has no type"))
-    )
-    checked = with_id.withColumn("_problem", problem)
+    checked = records.withColumn("session_id", group_id()).withColumn("_problem", record_problem())
     meta = checked.where(F.col("_problem").isNull() & F.col("value").isNotNull()).select(
         "request_id",
         "seq",
@@ -162,8 +167,11 @@ def decode_value_responses(
     return value_records(parsed), bad_bodies(parsed)
 
 
-def value_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(request_id, pos, key, value, count)`` of parsed values bodies; NULL values dropped."""
+def value_records(parsed: DataFrame, keep: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
+    """``(request_id, pos, key, value, count)`` of parsed values bodies; NULL values dropped.
+
+    With ``outer`` they stay, and bodies without records give a row with a NULL ``pos``.
+    """
     record = WIRE_ENVELOPE["results"].dataType["fields"].dataType.elementType
     fields = F.flatten(
         F.transform(
@@ -171,10 +179,9 @@ def value_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             lambda e: F.coalesce(e["results"]["fields"], F.array().cast(T.ArrayType(record))),
         )
     )
-    recs = parsed.where(F.col("envelopes").isNotNull()).select(
-        "request_id", *keep, F.posexplode(fields).alias("pos", "rec")
-    )
-    return recs.where(F.col("rec.value").isNotNull()).select(
+    explode = F.posexplode_outer if outer else F.posexplode
+    recs = parsed.select("request_id", *keep, explode(fields).alias("pos", "rec"))
+    return recs.where(F.lit(outer) | F.col("rec.value").isNotNull()).select(
         "request_id",
         F.col("pos").cast("int").alias("pos"),
         F.col("rec.type").alias("key"),

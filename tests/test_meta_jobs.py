@@ -2,7 +2,7 @@
 
 import pytest
 
-from metafold.jobs import counts, operators, quality, remote, sessions
+from metafold.jobs import counts, exports, operators, quality, remote, sessions
 from tests.sqlcheck import duck, rows
 
 CASES = [
@@ -11,6 +11,7 @@ CASES = [
     (counts.count_by_key, counts.COUNT_BY_KEY_SQL),
     (counts.key_profile, counts.KEY_PROFILE_SQL),
     (counts.value_counts_records, counts.VALUE_COUNTS_RECORDS_SQL),
+    (exports.publish_session_table, exports.PUBLISH_SESSION_TABLE_SQL),
     (quality.check_sessionid_consistency, quality.CHECK_SESSIONID_CONSISTENCY_SQL),
     (quality.conflicting_values, quality.CONFLICTING_VALUES_SQL),
     (quality.dedupe_meta_records, quality.DEDUPE_META_RECORDS_SQL),
@@ -100,8 +101,6 @@ def test_small_run_buckets_give_the_same_answers(spark, odd):
 def test_json_exports_parse_back_to_maps_and_counts(spark, odd):
     import json
 
-    from metafold.jobs import exports
-
     got = {r.session_id: json.loads(r.json) for r in exports.export_sessions_json(spark, odd).collect()}
     want = {}
     for sid, key, value in duck(odd, sessions.EXPLODE_ENTRIES_SQL):

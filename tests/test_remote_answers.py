@@ -5,7 +5,9 @@ import json
 import pytest
 
 from metafold.operators.sightings import search_text
+from metafold.plans.ingest import ingest_batch, read_ingested
 from metafold.plans.remote_answers import newest_answers, query_answers, value_answers
+from metafold.runtime import fresh_dir
 
 ATTEMPTS = "request_id long, attempt int, status int, body string, error string"
 
@@ -37,3 +39,21 @@ def test_each_question_is_answered_once(spark):
 def test_empty_search_terms_are_refused(spark):
     with pytest.raises(ValueError):
         search_text(spark.createDataFrame([], "session_id long, request_id long, seq long, key string, value string"), ["x", ""])
+
+
+def test_refetched_answers_replace_stored_ones_in_any_order(spark):
+    record = lambda value: {"id1": 1, "id2": 1, "group": "7", "type": "k", "value": value}
+    stored = spark.createDataFrame(
+        [(1, 1, 200, _body(record("old")), None), (1, 2, 200, "{oops", None), (2, 1, 200, _body(record("kept")), None), (3, 1, 200, _body(record("gone")), None)], ATTEMPTS
+    )
+    first = spark.createDataFrame([(1, 3, 200, _body(record("new"), record(1.5)), None), (2, 2, 200, "[1]", None), (2, 3, 500, "no", None)], ATTEMPTS)
+    second = spark.createDataFrame([(3, 2, 200, "[]", None), (1, 4, 200, _body(record("newest"), {**record("x"), "group": "y"}), None)], ATTEMPTS)
+    requests = spark.createDataFrame([(i, "query") for i in (1, 2, 3)], "request_id long, msg string")
+    for batches in ([stored, first, second], [second, stored, first, second, first]):
+        table = fresh_dir(spark, "test_refetch")
+        for batch in batches:
+            ingest_batch(requests, batch, table, unreadable="skip")
+        got = sorted((r.request_id, r.attempt, r.seq, r.value) for r in read_ingested(spark, table, with_attempt=True).collect())
+        assert got == [(1, 4, 0, "newest"), (2, 1, 0, "kept")]
+        bad = sorted((r.request_id, r.attempt, r.seq) for r in read_ingested(spark, table, "quarantine", with_attempt=True).collect())
+        assert bad == [(1, 4, 1 << 32), (2, 2, None)]
