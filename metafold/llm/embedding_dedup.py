@@ -3,7 +3,9 @@
 Vectors that point the same way lie on the same side of most hyperplanes.  Each
 of several tables groups the vectors by their sides of a few hyperplanes; all
 pairs of a group are compared by their cosine.  A pair is counted in the first
-table that brings it together, so no pair needs to be written.
+table that brings it together, so no pair needs to be written.  Equal vectors
+are merged before and compared as one, so exact copies cost no comparisons
+however many there are.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ def sides(vectors: np.ndarray, planes: int, tables: int) -> np.ndarray:
     return bits @ (1 << np.arange(planes))
 
 
-def count_links(ids: np.ndarray, parts: np.ndarray, vectors: np.ndarray, table: int, planes: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of a group: links that no earlier table finds, and the smallest row reachable by them."""
+def count_links(ids: np.ndarray, copies: np.ndarray, parts: np.ndarray, vectors: np.ndarray, table: int, planes: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of a group: links, copies included, that no earlier table finds, and the smallest row reachable by them."""
     across = parts.min() != parts.max()
     unit = vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
     linked = unit @ unit.T >= threshold
@@ -50,7 +52,7 @@ def count_links(ids: np.ndarray, parts: np.ndarray, vectors: np.ndarray, table:
         earlier = sides(vectors, planes, table)
         fresh = np.concatenate([(earlier[left[k : k + 65536]] != earlier[right[k : k + 65536]]).all(1) for k in range(0, len(left), 65536)])
         left, right = left[fresh], right[fresh]
-    return np.bincount(left, minlength=len(ids)), forest(len(ids), left, right)
+    return np.bincount(left, copies[right], len(ids)).astype(np.int64), forest(len(ids), left, right)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9, recall: float = 0.97) -> DataFrame:
@@ -66,8 +68,14 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where("id is not null and vector is not null").where(sound).distinct()
-    planes, tables = plan_tables(rows.count(), threshold, recall)
+    usable = F.col("id").isNotNull() & sound
+    content = F.when(usable, F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b")))  # 128 bits
+    rows = rows.withColumn("content", content)
+    owners = write_parquet(rows.select("id", "content"), fresh_dir(spark, "vector-owners"))
+    kinds = owners.where("content is not null").distinct().groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    kinds = write_parquet(kinds, fresh_dir(spark, "vector-kinds"))
+    distinct = rows.join(kinds.select("content", F.col("first").alias("id"), "copies"), ["content", "id"]).distinct()
+    planes, tables = plan_tables(kinds.count(), threshold, recall)
 
     @F.arrow_udf("array<bigint>")
     def keys(column: pa.Array) -> pa.Array:
@@ -85,15 +93,17 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             flat = group.values
             ids = flat.field("id").to_numpy()
             own = flat.field("vector").flatten().to_numpy().reshape(len(ids), -1)
-            n, root = count_links(ids, flat.field("part").to_numpy(), own, number, planes, threshold)
+            n, root = count_links(ids, flat.field("copies").to_numpy(), flat.field("part").to_numpy(), own, number, planes, threshold)
             out.append([{"id": ids[i], "n": n[i], "root": ids[root[i]]} for i in np.flatnonzero(n)])
         return pa.array(out, pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64()), ("root", pa.int64())])))
 
-    spread = usable.select("id", "vector", F.posexplode(keys("vector")).alias("table", "side"))
-    keyed = spread.select(F.struct("table", "side", F.size("vector").alias("length")).alias("key"), "id", "vector", "table")
+    spread = distinct.select("id", "copies", "vector", F.posexplode(keys("vector")).alias("table", "side"))
+    keyed = spread.select(F.struct("table", "side", F.size("vector").alias("length")).alias("key"), "id", "copies", "vector", "table")
     groups = candidate_groups(keyed, "key", "id", BLOCK)
     found = write_parquet(groups.select(F.inline(links("members", F.col("members")[0]["table"]))), fresh_dir(spark, "vector-links"))
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
+    counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     joined = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")).where("a != b"))
-    named = counts.join(joined, "id", "left").select(F.col("id").alias("linked"), "n_links", "root")
-    return rows.select("id").join(named, F.col("id") == F.col("linked"), "left").select("id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("root", "id").alias("component"))
+    named = kinds.join(counts.withColumnRenamed("id", "first"), "first", "left").join(joined.withColumnRenamed("id", "first"), "first", "left")
+    named = named.select("content", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component"))
+    linked = owners.join(named, "content", "left")
+    return linked.select("id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component", "id").alias("component"))
