@@ -19,8 +19,11 @@ response, or one group of copies, may hold a large share of all rows.  So:
    previous bucket and the number of runs started before it, which stitches
    the buckets of a response together.
 
-Its window runs per response over one row per bucket, so it stays small even
-for a response of billions of records.
+Its window runs per response over one row per bucket.  A bucket never spans two
+envelopes, so that is at most one row per envelope of a single body.
+
+The folds write the run numbers to the shared folder once and read them back
+for each of their branches.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metafold.operators.select import non_null
+from metafold.runtime import fresh_dir, write_parquet
 
 # Records of one response handled by one window partition: 2^20 positions.
 BUCKET_BITS = 20
@@ -86,6 +90,10 @@ def run_positions(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     )
 
 
+def _saved(table: DataFrame, name: str) -> DataFrame:
+    return write_parquet(table, fresh_dir(table.sparkSession, name))
+
+
 def number_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """The records with copies dropped, each with ``run`` (1, 2, ... per response) and ``run_start``."""
     positions = run_positions(meta, bucket_bits).drop("session_id")
@@ -109,7 +117,7 @@ def _key_values(meta: DataFrame, positions: DataFrame) -> DataFrame:
 def session_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """One row per run: ``request_id, run, session_id, records, meta`` (last value wins in the run)."""
     rows = non_null(meta)
-    positions = run_positions(rows, bucket_bits)
+    positions = _saved(run_positions(rows, bucket_bits), "run-positions")
     runs = positions.groupBy("request_id", "run").agg(
         F.min("session_id").alias("session_id"), F.count(F.lit(1)).cast("bigint").alias("records")
     )
@@ -151,8 +159,8 @@ def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     runs against keys is needed.
     """
     rows = non_null(meta)
-    positions = run_positions(rows, bucket_bits)
-    per_key = _key_values(rows, positions)
+    positions = _saved(run_positions(rows, bucket_bits), "run-positions")
+    per_key = _saved(_key_values(rows, positions), "run-values")
     run_rows = positions.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
     last_run = run_rows.groupBy("request_id").agg(F.max("run").alias("_last"))
     spans = (
