@@ -107,3 +107,11 @@ def test_repeated_passages(spark, monkeypatch, stretches):
     for row, text, (removed, spans, kept) in zip(found, texts, want, strict=True):
         assert (row.n_bytes, row.n_removed, row.n_spans, hashlib.md5(row.kept).digest()) == (len((text or "").encode()), removed, spans, hashlib.md5(kept).digest()), row.id
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_vector_count_as_links(spark):
+    near, far = [1.0, 0.0], [0.0, 1.0]
+    rows = [(4, near), (2, near), (2, near), (9, near), (3, [1.0, 0.1]), (7, far), (8, far), (5, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(tuple(r) for r in embedding_dedup.near_duplicates(table, recall=0.9999).collect())
+    assert found == [(2, 3, 2), (2, 3, 2), (3, 3, 2), (4, 3, 2), (5, 0, 5), (7, 1, 7), (8, 1, 7), (9, 3, 2)]
