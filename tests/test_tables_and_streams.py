@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from metafold.jobs import counts, sessions, streams
 from metafold.operators import session_maps, value_counts
+from metafold.operators.runs import run_positions
 from metafold.plans.ingest import ingest_batch, read_ingested
 from metafold.plans.upsert import SessionMapTable
-from metafold.runtime import fresh_dir
+from metafold.runtime import fresh_dir, read_table
 from metafold.sources.remote import build_requests, fetch_requests
 from metafold.streaming.streams import ingest_response_stream, read_counts, session_map_stream, value_count_stream
 
@@ -152,7 +153,8 @@ def test_key_filters_reach_the_scan_and_no_python_runs(spark, sf001):
 
 
 def test_windows_are_partitioned_below_one_response(spark, sf001):
-    plan = _plan(sessions.session_runs(spark, sf001))
+    # The run folds read these positions back from a table, so the windows are in its plan.
+    plan = _plan(run_positions(read_table(spark, sf001, "meta_records")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows
     per_record = [w for w in windows if "lag(session_id" in w]
