@@ -168,6 +168,7 @@ def fetch_requests(
     timeout: float = 30.0,
     retries: int = 1,
     partitions: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Sends every request row from executors; one output row per attempt.
 
@@ -176,7 +177,8 @@ def fetch_requests(
     transport failure or a 5xx status is retried up to ``retries`` times.
     Requests are spread over ``partitions`` tasks (by default the cluster's
     default parallelism), which is also the number of concurrent calls the
-    store sees.
+    store sees.  ``prepare`` may change the request rows before they are sent,
+    for instance to join further parameters to them.
     """
     from pyspark import cloudpickle
 
@@ -185,6 +187,8 @@ def fetch_requests(
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     send = transport or http_transport()
     rows = requests.select("request_id", "verb", "url", "params")
+    if prepare:
+        rows = prepare(rows).select(*rows.columns)
     n = int(partitions) if partitions else requests.sparkSession.sparkContext.defaultParallelism
     rows = rows.repartition(n)
     return rows.mapInPandas(_fetch_partition(send, timeout, retries), RESPONSE_COLUMNS)
