@@ -22,6 +22,7 @@ from metafold.functions.values import (
     integer_decimal,
     integer_value,
     is_integer_text,
+    typed_value,
     underscore_keys,
     underscore_name,
 )
@@ -46,6 +47,7 @@ __all__ = [
     "integer_decimal",
     "integer_value",
     "is_integer_text",
+    "typed_value",
     "underscore_keys",
     "underscore_name",
 ]

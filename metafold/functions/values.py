@@ -74,6 +74,19 @@ def epoch_to_timestamp(c: Column | str) -> Column:
     )
 
 
+def typed_value(c: Column | str, kind: str) -> Column:
+    """Text as another type, NULL where it doesn't spell one.
+
+    ``bigint`` takes integer text only, ``timestamp`` takes epoch seconds and
+    gives a UTC ``timestamp_ntz``; any other type name is cast as Spark does.
+    """
+    if kind == "bigint":
+        return integer_value(c)
+    if kind == "timestamp":
+        return epoch_to_timestamp(c)
+    return _col(c).try_cast(kind)
+
+
 def epoch_to_hour(c: Column | str) -> Column:
     """The UTC hour (as ``timestamp_ntz``) holding epoch-seconds text; NULL when not integer text.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.functions.values import epoch_to_hour, epoch_to_timestamp, integer_value
+from metafold.functions.values import epoch_to_hour, epoch_to_timestamp
 from metafold.jobs import conditions as C
 from metafold.operators import (
     carry_forward,
@@ -233,18 +233,9 @@ FROM last WHERE key = 'time' AND regexp_full_match(value, '[+-]?[0-9]+') GROUP B
 def typed_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes and returns a typed wide session table (last value wins, bad values NULL)."""
     m = meta(spark, data_dir)
-    wide = fold_sessions(
-        m, ["sessionid", "time", "ip.src", "direction", "service", "device.type"], "last", all_sessions=True
-    )
-    typed = wide.select(
-        "session_id",
-        integer_value("sessionid").alias("sessionid"),
-        epoch_to_timestamp("time").alias("ts"),
-        "ip_src",
-        "direction",
-        integer_value("service").alias("service"),
-        "device_type",
-    )
+    types = {"sessionid": "bigint", "time": "timestamp", "service": "bigint"}
+    keys = ["sessionid", "time", "ip.src", "direction", "service", "device.type"]
+    typed = fold_sessions(m, keys, "last", all_sessions=True, types=types).withColumnRenamed("time", "ts")
     return write_parquet(typed, fresh_dir(spark, "typed_session_table"))
 
 

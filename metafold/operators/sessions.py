@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metafold.functions.predicates import Condition, require_condition, session_flags
-from metafold.functions.values import column_name, epoch_to_timestamp
+from metafold.functions.values import column_name, epoch_to_timestamp, typed_value
 from metafold.operators.select import hydrate, matching_sessions, non_null
 from metafold.schema import record_order
 
@@ -57,6 +57,20 @@ def wide_names(keys: list[str], rename: bool = True, reserved: tuple[str, ...] =
     return names
 
 
+def wide_columns(keys: list[str], rename: bool, repeated: str, types: dict[str, str] | None) -> list[Column]:
+    """The folded columns ``_k0``, ``_k1``, ... under their output names and types; a list gets typed elements."""
+    types = types or {}
+    if unknown := sorted(types.keys() - set(keys)):
+        raise ValueError(f"types are given for keys that are not selected: {unknown}")
+
+    def typed(c: Column, key: str) -> Column:
+        if key not in types:
+            return c
+        return F.transform(c, lambda x: typed_value(x, types[key])) if repeated == "all" else typed_value(c, types[key])
+
+    return [typed(F.col(f"_k{i}"), k).alias(n) for i, (k, n) in enumerate(zip(keys, wide_names(keys, rename), strict=True))]
+
+
 def fold_sessions(
     meta: DataFrame,
     keys: list[str],
@@ -64,18 +78,21 @@ def fold_sessions(
     where: Condition | None = None,
     rename: bool = True,
     all_sessions: bool = False,
+    types: dict[str, str] | None = None,
 ) -> DataFrame:
     """One wide row per session: ``session_id`` then one column per key.
 
     With ``where`` only matching sessions are kept (any value of a repeated key
     may satisfy a term, whatever the fold keeps).  With ``all_sessions`` every
     session that has any non-NULL record appears, so the scan reads all keys;
-    otherwise only the selected and condition keys are read.
+    otherwise only the selected and condition keys are read.  Values stay text
+    unless ``types`` names a type for their key, such as ``{"service":
+    "bigint"}``; values that don't fit it become NULL.
     """
     keys = list(keys)
     if not keys:
         raise ValueError("a non-empty key list is required")
-    names = wide_names(keys, rename)
+    columns = wide_columns(keys, rename, repeated, types)
     rows = non_null(meta)
     needed = set(keys)
     aggs: list[Column] = [key_fold(k, repeated).alias(f"_k{i}") for i, k in enumerate(keys)]
@@ -85,12 +102,15 @@ def fold_sessions(
         flag_aggs, combined = session_flags(where)
         aggs += flag_aggs
         needed |= where.keys()
-    if not all_sessions:
-        rows = rows.where(F.col("key").isin(sorted(needed)))
+    is_needed = F.col("key").isin(sorted(needed))
+    if all_sessions:  # the other keys only show that a session exists; their values needn't be sorted
+        rows = rows.withColumn("value", F.when(is_needed, F.col("value")))
+    else:
+        rows = rows.where(is_needed)
     out = rows.groupBy("session_id").agg(*aggs)
     if combined is not None:
         out = out.where(combined)
-    return out.select("session_id", *[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)])
+    return out.select("session_id", *columns)
 
 
 def pivot_last(meta: DataFrame, keys: list[str], **kw) -> DataFrame:
@@ -202,12 +222,14 @@ def query_sessions(
     limit: int | None = 1000,
     repeated: str = "last",
     rename: bool = True,
+    types: dict[str, str] | None = None,
 ) -> DataFrame:
     """Filter sessions, fold their selected keys, and keep the first ``limit`` sessions.
 
     Sessions are ranked by their first record in ``(request_id, seq)`` order, so
     the limit is deterministic.  ``limit`` 0 gives no rows; ``None`` or a
-    negative limit keeps every session.
+    negative limit keeps every session.  ``types`` works as in
+    :func:`fold_sessions`.
 
     The condition is evaluated first, over the records of its keys only, with
     hash aggregation; a semi-join then keeps the records of matching sessions,
@@ -217,14 +239,15 @@ def query_sessions(
     if not keys:
         raise ValueError("a non-empty key list is required")
     where = require_condition(where)
-    names = wide_names(list(keys), rename)
+    columns = wide_columns(list(keys), rename, repeated, types)
     ids = matching_sessions(meta, where)
     folds = [key_fold(k, repeated).alias(f"_k{i}") for i, k in enumerate(keys)]
+    rows = hydrate(non_null(meta), ids).withColumn("value", F.when(F.col("key").isin(list(keys)), F.col("value")))
     grouped = (
-        hydrate(non_null(meta), ids)
+        rows
         .groupBy("session_id")
         .agg(*folds, F.min(record_order()).alias("_first"))
     )
     if limit is not None and limit >= 0:
         grouped = grouped.orderBy("_first").limit(int(limit))
-    return grouped.select("session_id", *[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)])
+    return grouped.select("session_id", *columns)

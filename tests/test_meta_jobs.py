@@ -62,9 +62,17 @@ def test_job_equals_reference_sql(spark, request, folder, job, sql):
     assert rows(job(spark, path).collect()) == duck(path, sql)
 
 
-def test_readme_example_numbers(spark, sf001):
+def test_aggregate_counts_matching_sessions(spark, sf001):
+    from metafold.functions import eq
+    from metafold.operators import aggregate_values
+
+    records = [(s, "direction", "inbound" if s < 5 else "outbound") for s in range(1, 8)]
+    records += [(s, "ip.src", v) for s, v in [(1, "b"), (1, "b"), (2, "b"), (3, "c"), (4, "a"), (5, "c"), (6, "c")]]
+    m = spark.createDataFrame([(0, i, *r) for i, r in enumerate(records)], "request_id bigint, seq bigint, session_id bigint, key string, value string")
+    found = aggregate_values(m, "ip.src", eq("direction", "inbound"), size=2)
+    assert {r.value: r["count"] for r in found.collect()} == {"b": 2, "a": 1}
     got = counts.aggregate_values(spark, sf001).collect()
-    assert len(got) <= 100
+    assert 0 < len(got) <= 100
     assert [r["count"] for r in got] == sorted((r["count"] for r in got), reverse=True)
 
 

@@ -151,6 +151,24 @@ def test_bad_arguments_raise(meta):
         fold_sessions(meta, ["a.b", "a_b"])
 
 
+def test_folds_give_typed_columns(spark):
+    values = [("service", "80"), ("service", " 443"), ("time", "1577836800"), ("size", "1.5"), ("note", "x")]
+    m = spark.createDataFrame(
+        [(0, i, 1, k, v) for i, (k, v) in enumerate(values)] + [(0, 9, 2, "note", "y")],
+        "request_id bigint, seq bigint, session_id bigint, key string, value string",
+    )
+    types = {"service": "bigint", "time": "timestamp", "size": "double"}
+    new_year = dt.datetime(2020, 1, 1)
+    first = fold_sessions(m, list(types), "first", all_sessions=True, types=types).orderBy("session_id")
+    assert [tuple(r) for r in first.collect()] == [(1, 80, new_year, 1.5), (2, None, None, None)]
+    every = fold_sessions(m, ["service"], "all", types={"service": "bigint"})
+    assert [tuple(r) for r in every.collect()] == [(1, [80, None])]
+    last = query_sessions(m, list(types), exists("note"), types=types)
+    assert sorted(tuple(r) for r in last.collect())[0] == (1, None, new_year, 1.5)
+    with pytest.raises(ValueError):
+        fold_sessions(m, ["service"], types={"size": "double"})
+
+
 def test_query_sessions_limits_in_store_order(meta):
     got = [r.session_id for r in query_sessions(meta, ["ip.src"], exists("ip.src"), limit=2).collect()]
     assert sorted(got) == [7, 8]
