@@ -7,9 +7,9 @@ whose anchor occurs again anywhere can hold a repeated passage.  Stretches that
 occur again as a whole are settled by their digests.  One copy of each of the
 others goes to shards of about a megabyte, an anchor to one shard; each shard
 gets a suffix array, where equal passages are neighbours with a long common
-prefix.  An anchor with too many stretches for one shard is spread over
-several; those shards also hand on the hashes of their passages in order, which
-are looked up in each other's by binary search.
+prefix.  An anchor with too many stretches for one suffix array is spread over
+several, in one shard or more; those also hand on the hashes of their passages
+in order, which are looked up in each other's by binary search.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ LENGTH = 400
 ANCHOR = 128
 SECTION = 1 << 20  # starts looked at together
 SHARD_BYTES = 1 << 20
-STRETCHES = 1024  # of one anchor in a shard
+STRETCHES = 1024  # of one anchor that is not spread
 PASSAGES = 1 << 19  # that meet in one lookup across shards
 BYTE_HASHES = np.random.default_rng(400).integers(0, 2**64, 256, np.uint64)
 END = 0xFE  # closes a stretch in a shard; never a byte of UTF-8
@@ -182,7 +182,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     total, passages = kinds.agg(F.sum(F.col("copy")["n"] + length), F.sum(F.col("copy")["n"])).first()
     shards = (total or 0) // SHARD_BYTES + 1
     buckets = (passages or 0) // PASSAGES + 1
-    frequent = saved(kinds.groupBy("anchor").count().where(F.col("count") > STRETCHES).select("anchor", F.ceil(F.col("count") / STRETCHES).cast("int").alias("parts")), "frequent")
+    most = max(1, min(STRETCHES, MAX_BYTES // 2 // (2 * length)))  # a stretch has less than twice the passage's bytes
+    frequent = saved(kinds.groupBy("anchor").count().where(F.col("count") > most).select("anchor", F.ceil(F.col("count") / most).cast("int").alias("parts")), "frequent")
     dealt = kinds.join(frequent, "anchor", "left").select(
         "copy", F.struct(F.pmod(F.xxhash64("anchor", F.pmod("digest", F.coalesce("parts", F.lit(1)))), F.lit(shards)).alias("shard"), F.col("parts").isNotNull().alias("spread"), "anchor", "digest", F.col("copy.start").alias("start"), F.col("copy.n").alias("n")).alias("cut")
     )
@@ -206,7 +207,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int) ->
                 held.append(member)
                 size += len(member["text"]) + 1
                 last = i + 1 == len(members)
-                if last or (members[i + 1]["anchor"] != member["anchor"] and size > MAX_BYTES // 2):
+                if last or (size > MAX_BYTES // 2 and (member["spread"] or members[i + 1]["anchor"] != member["anchor"])):
                     more = shard_repeats(held, length, buckets)
                     hits, passages, held, size = hits + more[0], passages + more[1], [], 0
             out.append({"hits": hits, "passages": passages})

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from metafold.llm import embedding_dedup, grouping, repeated_text, simhash
-from metafold.llm.suffix_array import common_prefixes, suffix_ranks
+from metafold.llm.suffix_array import MAX_BYTES, common_prefixes, suffix_ranks
 from metafold.llm.text import PAD
 
 
@@ -109,6 +109,18 @@ def test_repeated_passages(spark, monkeypatch, stretches):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("length", "copies"), [(400, 16000), (3000, 900)])
+def test_passage_in_more_surroundings_than_a_suffix_array_holds(spark, monkeypatch, length, copies):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 1 << 30)  # all in one shard
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = letters(length)
+    texts = [letters(8) + shared + letters(8) for _ in range(copies)]
+    assert sum(map(len, texts)) > MAX_BYTES
+    found = sorted(repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=length).collect(), key=lambda r: r.id)
+    assert [(r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == list(without_repeats([t.encode() for t in texts], length))
+
+
 def test_copies_of_a_vector_count_as_links(spark):
     near, far = [1.0, 0.0], [0.0, 1.0]
     rows = [(4, near), (2, near), (2, near), (9, near), (3, [1.0, 0.1]), (7, far), (8, far), (5, None)]
