@@ -147,25 +147,17 @@ FROM last GROUP BY session_id
 
 
 def pivot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup's sessions (outbound PHP posts since 2020) as wide rows of ordered value lists.
-
-    Lists are built for the sessions a lookup returns, as the lookup does;
-    per-response lists (``key_lists(per_response=True)``) bound every row when
-    a whole table must be listed.
-    """
-    return fold_sessions(
-        meta(spark, data_dir), ["action", "alias.host", "ip.src"], "all", where=C.OUTBOUND_PHP_POSTS_SINCE_2020
-    )
+    """One wide row per session with every ``action``, ``alias.host`` and ``ip.src`` value in record order."""
+    return fold_sessions(meta(spark, data_dir), ["action", "alias.host", "ip.src"], "all", all_sessions=True)
 
 
 PIVOT_COLLECT_SQL = f"""
-WITH {NON_NULL_CTE},
-m AS (SELECT session_id FROM nn GROUP BY session_id HAVING {OUTBOUND_SINCE_2020_HAVING})
-SELECT m.session_id,
+WITH {NON_NULL_CTE}
+SELECT session_id,
   coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'action'), []) AS action,
   coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'alias.host'), []) AS alias_host,
   coalesce(list(value ORDER BY request_id, seq) FILTER (WHERE key = 'ip.src'), []) AS ip_src
-FROM m JOIN nn USING (session_id) GROUP BY m.session_id
+FROM nn GROUP BY session_id
 """
 
 

@@ -62,6 +62,11 @@ def test_job_equals_reference_sql(spark, request, folder, job, sql):
     assert rows(job(spark, path).collect()) == duck(path, sql)
 
 
+def test_value_lists_cover_every_session(spark, sf001):
+    want = duck(sf001, "SELECT DISTINCT session_id FROM meta_records WHERE value IS NOT NULL")
+    assert rows(operators.pivot_collect(spark, sf001).select("session_id").collect()) == want
+
+
 def test_aggregate_counts_matching_sessions(spark, sf001):
     from metafold.functions import eq
     from metafold.operators import aggregate_values
