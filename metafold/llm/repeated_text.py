@@ -219,7 +219,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     def meet(shards: pa.Array) -> pa.Array:
         return pa.array([across_shards(s.as_py()) for s in shards], pa.list_(pa.struct([("digest", pa.int64()), ("at", pa.int32()), ("n", pa.int32())])))
 
-    strips = texts.join(cuts, ["id", "check"]).select(F.inline(F.arrays_zip("cuts", cut_out("text", "cuts").alias("strips")))).toDF("cut", "strip")
+    own = cuts.select(F.col("id").alias("_id"), F.col("check").alias("_check"), "cuts")
+    strips = texts.join(own, F.col("id").eqNullSafe(F.col("_id")) & (F.col("check") == F.col("_check"))).select(F.inline(F.arrays_zip("cuts", cut_out("text", "cuts").alias("strips")))).toDF("cut", "strip")
     member = F.struct(F.col("cut.anchor"), F.col("cut.spread"), F.col("cut.digest"), F.col("cut.n"), F.col("strip").alias("text"))
     sharded = strips.groupBy("cut.shard").agg(F.collect_list(member).alias("members"))
     looked = saved(sharded.select(repeats("members").alias("r")).select("r.*"), "shards")

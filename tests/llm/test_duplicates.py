@@ -101,8 +101,9 @@ def test_repeated_passages(spark, monkeypatch, stretches):
     shared, line = prose(700), prose(401)
     texts = [prose(rng.randrange(0, 900)) + shared[rng.randrange(0, 200) :] + prose(50) for _ in range(25)]
     texts += [prose(300) + line, line + prose(300), line[:399], "ab" * 900, None, "", prose(500), texts[0], line * 3]
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
-    found = sorted(repeated_text.remove_repeats(docs).collect(), key=lambda r: r.id)
+    ids = [0, None, *range(2, len(texts))]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, start int")
+    found = sorted(repeated_text.remove_repeats(docs).collect(), key=lambda r: 1 if r.id is None else r.id)
     want = list(without_repeats([(t or "").encode() for t in texts], 400))
     for row, text, (removed, spans, kept) in zip(found, texts, want, strict=True):
         assert (row.n_bytes, row.n_removed, row.n_spans, hashlib.md5(row.kept).digest()) == (len((text or "").encode()), removed, spans, hashlib.md5(kept).digest()), row.id
