@@ -30,7 +30,7 @@ MATCHES = "array<struct<item_id:string,item_word:int,word:int,n_words:int>>"
 class TestItems(NamedTuple):
     """Windows of the test items: rows of ``window`` word hashes, zero after the end of a short item."""
 
-    ids: list[str]
+    ids: list[str | None]
     windows: np.ndarray  # (n, window) uint64
     sizes: np.ndarray  # words in each window
     items: np.ndarray  # index into ids
@@ -52,7 +52,7 @@ def lead_hashes(hashes: np.ndarray, lead: int) -> np.ndarray:
     return mix(hashes * np.uint64(3) + follower)
 
 
-def test_windows(item_ids: list[str], texts: list[str | None], window: int = WINDOW) -> TestItems:
+def test_windows(item_ids: list[str | None], texts: list[str | None], window: int = WINDOW) -> TestItems:
     """All windows of the items; an item of fewer words is one window, an item without words has none."""
     rows, sizes, items, positions = [], [], [], []
     at = 0
@@ -79,10 +79,10 @@ def test_windows(item_ids: list[str], texts: list[str | None], window: int = WIN
 
 def collect_tests(items: DataFrame, id_col: str, text_col: str, window: int, block_bytes: int) -> Iterator[TestItems]:
     """The test items in blocks of up to ``block_bytes`` of text; the driver holds one at a time."""
-    ids: list[str] = []
+    ids: list[str | None] = []
     texts: list[str | None] = []
     size = 0
-    for row in items.select(F.col(id_col).cast("string").alias("i"), F.col(text_col).alias("t")).where("i is not null").toLocalIterator():
+    for row in items.select(F.col(id_col).cast("string").alias("i"), F.col(text_col).alias("t")).toLocalIterator():
         if ids and size + len(row.t or "") > block_bytes:
             yield test_windows(ids, texts, window)
             ids, texts, size = [], [], 0
@@ -198,9 +198,10 @@ def benchmark_matches(
     the longest verbatim matches with item, first word in the item, first word
     in the text and length in words.
 
-    Null and empty texts have no words and no matches; items with a null id or
-    no words match nothing; without items nothing matches.  Repeated items each
-    report their own matches.  An existing column ``out_col`` is replaced.
+    Null and empty texts have no words and no matches; items without words
+    match nothing; without items nothing matches.  An item with a null id is
+    searched like any other, and its matches have a null item.  Repeated items
+    each report their own matches.  An existing column ``out_col`` is replaced.
     Test items reach the tasks in blocks of ``block_bytes``, one pass over the
     text for each.
     """

@@ -20,10 +20,10 @@ URL_RULES = [
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats benchmark passages, and which items they are from."""
+    """How much of every document repeats benchmark passages, and which items they are from; items without an id aren't listed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = decontamination.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.col("benchmark_matches")["matches"]["item_id"]))
+    items = F.array_sort(F.array_distinct(F.array_compact(F.col("benchmark_matches")["matches"]["item_id"])))
     return found.select("doc_id", F.col("benchmark_matches.n_words"), F.col("benchmark_matches.n_hit"), items.alias("items")).select(
         "doc_id",
         "n_words",

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from metafold.llm import chat, decontamination, language, mixing, pii, toxicity, url_filter
+from metafold.llm import chat, decontamination, jobs, language, mixing, pii, toxicity, url_filter
 
 # Column names that the operators use inside, to show that they don't clash.
 EXTRA = "id string, text string, part string, label string, spans string"
@@ -55,6 +55,18 @@ def test_benchmark_matches_equal_brute_force(spark, block_bytes):
     assert decontamination.remove_contaminated(docs, none).count() == len(texts)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1])
+def test_benchmark_items_without_an_id_are_found(spark, tmp_path, block_bytes):
+    docs = spark.createDataFrame([(1, "q x y z"), (2, "a b c x y z"), (3, "q")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "x y z"), ("7", "a b c")], "item_id string, text string")
+    found = decontamination.benchmark_matches(docs, items, block_bytes=block_bytes).collect()
+    assert {r.doc_id: (r.benchmark_matches.n_hit, {m.item_id for m in r.benchmark_matches.matches}) for r in found} == {1: (3, {None}), 2: (6, {None, "7"}), 3: (0, set())}
+    assert [r.doc_id for r in decontamination.remove_contaminated(docs, items, block_bytes=block_bytes).collect()] == [3]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r.doc_id: (r.n_hit, r.n_items) for r in jobs.benchmark_hits(spark, str(tmp_path)).collect()} == {1: (3, 0), 2: (6, 1), 3: (0, 0)}
+
+
 def test_rules_find_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é a.b@x.org, c@d 10.0.0.256 10.0.0.25, 4111 1111 1111 1111 and +49 (30) 901820"
