@@ -3,7 +3,8 @@
 One table row holds one bit per language, so a single lookup tells all
 languages whose filter contains an n-gram.  A text's hits are counted per
 language, corrected for the filters' false positives, and the language with the
-largest share of known n-grams wins.  The model is a table of fixed size.
+largest share of known n-grams wins.  The model is a table of fixed size for
+every 64 languages.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ LETTERS = bytes(LOWER[c] if chr(LOWER[c]).isalpha() or c >= 128 else 32 for c in
 
 class LanguageModel(NamedTuple):
     languages: list[str]
-    table: np.ndarray  # one bit for each language in each row
+    table: np.ndarray  # (words, SLOTS): one bit for each language in each slot, 64 languages a word
     false_positives: np.ndarray  # chance that a filter holds an n-gram it was not given
 
 
@@ -82,10 +83,10 @@ def train(
     language (so at most ``1 / min_rate`` of them) and are at least
     ``min_share`` as frequent there as in any other language.  Rows without
     text or language are left out; without any others the model knows no
-    language.  Up to 64 languages are supported.
+    language.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("language")).where("text is not null")
-    sample, _ = about_per_class(rows, "language", "id", docs_per_language, 64)
+    sample, _ = about_per_class(rows, "language", "id", docs_per_language)
     counts = sample.select("text", "language").mapInArrow(count_grams, "language string, gram bigint, n bigint").groupBy("gram", "language").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("language").agg(F.sum("n").alias("total"))
     rates = counts.join(F.broadcast(totals), "language").select("gram", "language", (F.col("n") / F.col("total")).alias("rate"))
@@ -94,13 +95,14 @@ def train(
     names = np.array(picked.column("language").to_pylist(), dtype=object)
     hashes = picked.column("gram").to_numpy().view(np.uint64)
     languages = sorted(set(names))
-    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * np.dtype(k).itemsize)
-    table = np.zeros(SLOTS, kind)
+    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(languages), 64) <= 8 * np.dtype(k).itemsize)
+    table = np.zeros((max(1, -(-len(languages) // 64)), SLOTS), kind)
     wrong = np.zeros(len(languages))
-    for bit, language in enumerate(languages):
+    for i, language in enumerate(languages):
+        word, bit = table[i // 64], i % 64
         for rows_hit in slots(hashes[names == language]):
-            table[rows_hit] |= kind(1 << bit)
-        wrong[bit] = np.mean((table >> kind(bit)) & kind(1)) ** PROBES
+            word[rows_hit] |= kind(1 << bit)
+        wrong[i] = np.mean((word >> kind(bit)) & kind(1)) ** PROBES
     return LanguageModel(languages, table, wrong)
 
 
@@ -111,16 +113,19 @@ def identify_texts(model: LanguageModel, texts: pa.Array) -> pa.Array:
     for rows, hashes, bounds in grams(texts):
         if model.languages:
             first, *more = slots(hashes)
-            mask = model.table[first]
-            for other in more:
-                mask &= model.table[other]
             n = np.diff(bounds)
-            share = np.empty((len(model.languages), rows))
-            for bit, wrong in enumerate(model.false_positives):
-                hits = sums_by_row((mask >> mask.dtype.type(bit)) & mask.dtype.type(1), bounds)
-                share[bit] = (hits / np.maximum(n, 1) - wrong) / (1 - wrong)
-            best[at : at + rows] = share.argmax(0)
-            score[at : at + rows] = share.max(0)
+            top = np.full(rows, -np.inf)
+            for i, wrong in enumerate(model.false_positives):
+                if i % 64 == 0:
+                    mask = model.table[i // 64][first]
+                    for other in more:
+                        mask &= model.table[i // 64][other]
+                hits = sums_by_row((mask >> mask.dtype.type(i % 64)) & mask.dtype.type(1), bounds)
+                share = (hits / np.maximum(n, 1) - wrong) / (1 - wrong)
+                better = share > top
+                best[at : at + rows][better] = i
+                top[better] = share[better]
+            score[at : at + rows] = top
         at += rows
     lettered = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False) & bool(model.languages)
     names = pa.array([*model.languages, UNKNOWN], pa.string()).take(pa.array(np.where(lettered, best, len(model.languages))))

@@ -1,5 +1,6 @@
 """Operators that judge or change each text by itself, on small made-up rows."""
 
+import random
 import re
 
 import pytest
@@ -103,6 +104,15 @@ def test_languages_on_held_out_texts(spark):
     assert language.identify(odd, language.train(docs.limit(0))).where("language_id.language != 'und'").count() == 0
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages of one word each.
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(130)]
+    docs = spark.createDataFrame([(i, f"{w} {w}", f"l{i:03}") for i, w in enumerate(words)], "doc_id int, text string, lang string")
+    found = language.identify(docs, language.train(docs))
+    assert found.where("language_id.language = lang and language_id.score > 0.9").count() == len(words)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # "grumble" and the pair "bad egg" stand for insults.
     mark = lambda i: ["grumble", "bad egg"][i % 2] if i % 3 == 0 else ["bad day", "good egg"][i % 2]
