@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metafold.llm import decontamination, embedding_dedup, language, mixing, pii, repeated_text, simhash, toxicity, url_filter
+from metafold.llm import decontamination, embedding_dedup, language, mixing, pii, repeated_text, secret_scan, simhash, toxicity, url_filter
 from metafold.llm.sampling import held_out
 from metafold.runtime import read_table
 
@@ -61,6 +61,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("pii")).alias("spans"))
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.find(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = ["assign", "access", "hex"]
+    number_of = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *[number_of(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL of every page is allowed, and by which rule."""
     index = url_filter.build_index(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
