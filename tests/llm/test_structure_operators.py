@@ -127,13 +127,16 @@ def brute_tree(chats):
     return sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize("wide", [100_000, 2])
-def test_tree_of_beginnings(spark, monkeypatch, wide):
+@pytest.mark.parametrize(("few", "wide"), [(50, 100_000), (2, 2)])
+def test_tree_of_beginnings(spark, monkeypatch, few, wide):
     monkeypatch.setattr(prefix_tree, "WIDE", wide)
+    if few < 50:  # peel more of the tree level by level
+        monkeypatch.setattr(prefix_tree, "FEW", few)
+        monkeypatch.setattr(prefix_tree, "GROUP_BYTES", 100)
     rng = random.Random(6)
     turn = lambda: (rng.choice(["user", "assistant", None, ""]), rng.choice(["a", "é", "", None, "b" * 300]))
     chats = [(i, [turn() for _ in range(rng.randrange(5))]) for i in range(150)]
-    chats += [(None, [("user", "a")]), (900, None), (901, []), (3, chats[3][1]), (902, [("user:", "a")]), (903, [("user", ":a")]), (904, [("u", "x")] * 20)]
+    chats += [(None, [("user", "a")]), (900, None), (901, []), (3, chats[3][1]), (902, [("user:", "a")]), (903, [("user", ":a")]), (904, [("u", "x")] * 300), (905, [("u", "x")] * 299 + [("u", "y")])]
     table = spark.createDataFrame([(*c, "x") for c in chats], "conv_id long, turns array<struct<role:string,text:string>>, path string")
     assert sorted((tuple(r) for r in prefix_tree.tree_digests(table).collect()), key=repr) == brute_tree(chats)
     assert prefix_tree.tree_digests(table.limit(0)).count() == 0
