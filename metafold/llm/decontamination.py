@@ -35,6 +35,10 @@ class TestItems(NamedTuple):
     sizes: np.ndarray  # words in each window
     items: np.ndarray  # index into ids
     positions: np.ndarray  # first word of the window in its item
+    kinds: np.ndarray  # windows of the same words share a number
+    samples: np.ndarray  # one window for each such number
+    before: np.ndarray  # the word before the window in its item, zero for none
+    after: np.ndarray  # the word after it
     lead: int  # number of words that every window has at least, 2 at most
     leads: np.ndarray  # sorted hashes of those first words
 
@@ -74,7 +78,12 @@ def test_windows(item_ids: list[str | None], texts: list[str | None], window: in
     lengths = np.concatenate(sizes) if sizes else empty
     lead = min(2, int(lengths.min())) if len(lengths) else 2
     firsts = windows[:, 0] if lead == 1 else mix(windows[:, 0] * np.uint64(3) + windows[:, 1])
-    return TestItems(item_ids, windows, lengths, np.concatenate(items) if items else empty, np.concatenate(positions) if positions else empty, lead, np.unique(firsts))
+    position = np.concatenate(positions) if positions else empty
+    _, samples, kinds = np.unique(sort_keys(windows), return_index=True, return_inverse=True)
+    goes_on = np.append(position[1:] > 0, False)[: len(position)]  # the next window is of the same item
+    before, after = np.zeros(len(position), np.uint64), np.zeros(len(position), np.uint64)
+    before[1:][goes_on[:-1]], after[:-1][goes_on[:-1]] = windows[:-1, 0][goes_on[:-1]], windows[1:, -1][goes_on[:-1]]
+    return TestItems(item_ids, windows, lengths, np.concatenate(items) if items else empty, position, kinds, samples, before, after, lead, np.unique(firsts))
 
 
 def collect_tests(items: DataFrame, id_col: str, text_col: str, window: int, block_bytes: int) -> Iterator[TestItems]:
@@ -118,14 +127,36 @@ def suffix_array(hashes: np.ndarray, ends: np.ndarray, tests: TestItems) -> Suff
 
 
 def search(array: SuffixArray, tests: TestItems) -> tuple[np.ndarray, np.ndarray]:
-    """All (word position, test window) pairs where the window's words occur."""
-    absent = np.arange(tests.windows.shape[1]) >= tests.sizes[:, None]
-    low = np.searchsorted(array.keys, sort_keys(tests.windows), "left")
-    high = np.searchsorted(array.keys, sort_keys(np.where(absent, np.uint64(0xFFFFFFFFFFFFFFFF), tests.windows)), "right")
+    """All (word position, kind of test window) pairs where the window's words occur."""
+    windows = tests.windows[tests.samples]
+    absent = np.arange(windows.shape[1]) >= tests.sizes[tests.samples][:, None]
+    low = np.searchsorted(array.keys, sort_keys(windows), "left")
+    high = np.searchsorted(array.keys, sort_keys(np.where(absent, np.uint64(0xFFFFFFFFFFFFFFFF), windows)), "right")
     counts = np.maximum(high - low, 0)
-    which = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return array.places[low[which] + within], which
+    kind = np.repeat(np.arange(len(counts)), counts)
+    within = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return array.places[low[kind] + within], kind
+
+
+def match_edges(kind: np.ndarray, text_word: np.ndarray, tests: TestItems, item_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of an occurrence and a test window of its kind where a match begins or ends.
+
+    ``text_word`` and ``item_word`` are the words next to them on that side, zero
+    for none: the match goes on if they are equal.  Only pairs where it doesn't
+    are listed, so long repetitions of a word give few.
+    """
+    order = np.lexsort((item_word, tests.kinds))
+    names, codes = np.unique(item_word, return_inverse=True)
+    keys = tests.kinds[order] * len(names) + codes[order]
+    code = np.minimum(np.searchsorted(names, text_word), len(names) - 1)
+    begin, end = np.searchsorted(keys, kind * len(names)), np.searchsorted(keys, (kind + 1) * len(names))
+    goes_on = (text_word > 0) & (names[code] == text_word)
+    skip = np.where(goes_on, np.searchsorted(keys, kind * len(names) + code), end)
+    skipped = np.where(goes_on, np.searchsorted(keys, kind * len(names) + code, "right"), end) - skip
+    counts = end - begin - skipped
+    which = np.repeat(np.arange(len(kind)), counts)
+    at = begin[which] + np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return which, order[at + np.where(at >= skip[which], skipped[which], 0)]
 
 
 def match_shard(tests: TestItems, texts: pa.Array) -> pa.Array:
@@ -134,26 +165,32 @@ def match_shard(tests: TestItems, texts: pa.Array) -> pa.Array:
     for piece in pieces(texts, SHARD_BYTES, lower=True):
         found = words(piece)
         hashes = span_hashes(piece.data, found.starts, found.ends)
-        place, which = search(suffix_array(hashes, found.bounds[found.rows + 1], tests), tests) if len(tests.sizes) and len(hashes) else (np.zeros(0, np.int64),) * 2
+        begins, ends = found.bounds[found.rows], found.bounds[found.rows + 1]
+        place, kind = search(suffix_array(hashes, ends, tests), tests) if len(tests.sizes) and len(hashes) else (np.zeros(0, np.int64),) * 2
+        size = tests.sizes[tests.samples[kind]]
         cover = np.zeros(len(hashes) + 1, np.int64)
         np.add.at(cover, place, 1)
-        np.add.at(cover, place + tests.sizes[which], -1)
+        np.add.at(cover, place + size, -1)
         hit = np.cumsum(cover)[:-1] > 0
         n_words = np.diff(found.bounds)
         total = np.concatenate([[0], np.cumsum(hit)])
         n_hit = total[found.bounds[1:]] - total[found.bounds[:-1]]
-        # A window that follows another one, in the text and in its item, continues its match.
-        item, position = tests.items[which], tests.positions[which]
-        order = np.lexsort((place, place - position, item))
-        place, item, position, size = place[order], item[order], position[order], tests.sizes[which][order]
-        fresh = np.ones(len(place), np.bool_)
-        fresh[1:] = (np.diff(item) != 0) | (np.diff(place) != 1) | (np.diff(position) != 1)
-        fresh[1:] |= found.rows[place[1:]] != found.rows[place[:-1]]
-        begin = np.flatnonzero(fresh)
-        length = size[begin] + np.diff(np.append(begin, len(place))) - 1
-        place, item, position = place[begin], item[begin], position[begin]
-        order = np.argsort(place, kind="stable")
-        place, item, position, length = place[order], item[order], position[order], length[order]
+        # Every match has one window where it begins and one where it ends, in the same order.
+        position, length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        item = position
+        if len(place):
+            before = np.where(place > begins[place], hashes[place - 1], 0)
+            after = np.where(place + size < ends[place], hashes[np.minimum(place + size, len(hashes) - 1)], 0)
+            edges = []
+            for text_word, item_word in ((before, tests.before), (after, tests.after)):
+                which, window = match_edges(kind, text_word, tests, item_word)
+                order = np.lexsort((place[which], place[which] - tests.positions[window], tests.items[window]))
+                edges.append((which[order], window[order]))
+            (first, window), (last, _) = edges
+            item, position, length = tests.items[window], tests.positions[window], place[last] + size[last] - place[first]
+            place = place[first]
+            order = np.argsort(place, kind="stable")
+            place, item, position, length = place[order], item[order], position[order], length[order]
         matches = pa.StructArray.from_arrays(
             [
                 pa.array(tests.ids, pa.string()).take(pa.array(item, pa.int64())),

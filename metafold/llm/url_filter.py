@@ -31,6 +31,7 @@ class RuleIndex(NamedTuple):
     entries: str  # name of the file with one ENTRY for each rule, by digest
     texts: str  # name of the file with the rules' texts
     path_sizes: list[int]  # lengths of the rules' paths
+    host_size: int  # length of the longest host
 
 
 def host_of(url: Column) -> Column:
@@ -51,8 +52,8 @@ def build_index(rules: DataFrame) -> RuleIndex:
     folder and never holds more than a few thousand.
     """
     spark = rules.sparkSession
-    whole = rules.select(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), F.length("path").alias("path_size"), (F.col("verdict") == "block").cast("int").alias("block")).dropna()
-    path_sizes = sorted(r[0] for r in whole.select("path_size").distinct().toLocalIterator())
+    whole = rules.select(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), F.length("path").alias("path_size"), F.length("host").alias("host_size"), (F.col("verdict") == "block").cast("int").alias("block")).dropna()
+    sizes = whole.groupBy("path_size").agg(F.max("host_size")).collect()  # few: paths are short
     ordered = whole.groupBy("rule").agg(F.max("block").alias("block")).select(F.xxhash64("rule").alias("digest"), "rule", "block").orderBy("digest", "rule")
 
     folder, name = fresh_dir(spark, "url-rules"), uuid.uuid4().hex
@@ -77,7 +78,7 @@ def build_index(rules: DataFrame) -> RuleIndex:
         f.close()
     for p in paths:
         spark.sparkContext.addFile(p)
-    return RuleIndex(f"{name}.entries", f"{name}.texts", path_sizes)
+    return RuleIndex(f"{name}.entries", f"{name}.texts", sorted(r[0] for r in sizes), max((r[1] for r in sizes), default=0))
 
 
 def mapped(name: str, kind: np.dtype | type) -> np.ndarray:
@@ -94,6 +95,8 @@ def look_up(index: RuleIndex, hosts: list[str], paths: list[str]) -> pa.Array:
     tried, urls = [], []
     for i, (host, path) in enumerate(zip(hosts, paths, strict=True)):
         ends = [path[:n] for n in index.path_sizes if n <= len(path)]
+        if len(host) > index.host_size:  # only its last labels can be a rule's host
+            host = host[len(host) - index.host_size - 1 :].partition(".")[2]
         while host and ends:
             tried += [host + end for end in ends]
             urls += [i] * len(ends)

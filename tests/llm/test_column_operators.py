@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,32 @@ def test_benchmark_matches_equal_brute_force(spark, block_bytes):
     assert decontamination.remove_contaminated(docs, none).count() == len(texts)
 
 
+def test_benchmark_matches_on_repetitive_texts(spark):
+    rng = random.Random(7)
+    text = lambda n: " ".join(rng.choices("abc", [5, 2, 1], k=n))
+    items = [(i, text(rng.randrange(12))) for i in range(25)]
+    docs = spark.createDataFrame([(i, text(rng.randrange(60))) for i in range(80)], "doc_id int, text string")
+    for r in decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id int, text string"), window=4).collect():
+        m = r.benchmark_matches
+        assert (m.n_words, m.n_hit, {x.item_id for x in m.matches}) == brute_hits(r.text, items, 4), r.text
+        own = r.text.split()
+        for x in m.matches:  # verbatim, and no longer match at the same place
+            item = items[int(x.item_id)][1].split()
+            assert own[x.word : x.word + x.n_words] == item[x.item_word : x.item_word + x.n_words]
+            assert x.word == 0 or x.item_word == 0 or own[x.word - 1] != item[x.item_word - 1]
+            a, b = x.word + x.n_words, x.item_word + x.n_words
+            assert a == len(own) or b == len(item) or own[a] != item[b]
+
+
+def test_one_word_repeated_in_text_and_item():
+    tests = decontamination.test_windows(["1"], ["x " * 2000])
+    tracemalloc.start()
+    (found,) = decontamination.match_shard(tests, pa.array(["x " * 80_000])).to_pylist()
+    assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    tracemalloc.stop()
+    assert found["n_hit"] == 80_000 and len(found["matches"]) == 81_981  # one for each offset with ten words or more
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 1])
 def test_benchmark_items_without_an_id_are_found(spark, tmp_path, block_bytes):
     docs = spark.createDataFrame([(1, "q x y z"), (2, "a b c x y z"), (3, "q")], "doc_id long, text string")
@@ -136,6 +164,8 @@ def test_url_rules(spark):
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://x.org#://com/": ("x.org", "", None, "allow"),
         "no scheme": ("", "", None, "allow"),
+        f"http://{'a.' * 60_000}Example.com/en/": ("a." * 60_000 + "example.com", "/en/", "example.com/en/", "block"),
+        "http://a-much-longer-name-than-any-rule.com/en/": ("a-much-longer-name-than-any-rule.com", "/en/", "com/", "allow"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "r") for u in want], "url string, rule string")
