@@ -2,7 +2,7 @@
 
 import pytest
 
-from metafold.jobs import counts, exports, operators, quality, remote, sessions
+from metafold.jobs import counts, exports, operators, quality, remote, sessions, streams
 from tests.sqlcheck import duck, rows
 
 CASES = [
@@ -39,6 +39,7 @@ CASES = [
     (sessions.session_runs, sessions.SESSION_RUNS_SQL),
     (sessions.session_timeline, sessions.SESSION_TIMELINE_SQL),
     (sessions.typed_session_table, sessions.TYPED_SESSION_TABLE_SQL),
+    (streams.stream_session_alerts, streams.STREAM_SESSION_ALERTS_SQL),
     (operators.filter_and, operators.FILTER_AND_SQL),
     (operators.filter_eq, operators.FILTER_EQ_SQL),
     (operators.limit_sessions, operators.LIMIT_SESSIONS_SQL),

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from metafold.functions import eq, exists
 from metafold.jobs import counts, sessions, streams
 from metafold.operators import session_maps, value_counts
 from metafold.operators.runs import run_positions
@@ -13,7 +14,15 @@ from metafold.plans.ingest import ingest_batch, read_ingested
 from metafold.plans.upsert import SessionMapTable
 from metafold.runtime import fresh_dir, read_table
 from metafold.sources.remote import build_requests, fetch_requests
-from metafold.streaming.streams import ingest_response_stream, read_counts, session_map_stream, value_count_stream
+from metafold.streaming.streams import (
+    alert_stream,
+    ingest_response_stream,
+    meta_stream,
+    read_alerts,
+    read_counts,
+    session_map_stream,
+    value_count_stream,
+)
 
 
 def _maps(df):
@@ -223,3 +232,21 @@ def test_key_clustered_meta_table_gives_the_same_answers(spark, sf001):
             st = md.row_group(i).column(col).statistics
             ranges.append((st.min, st.max))
     assert len({lo for lo, _ in ranges}) > 1
+
+
+def test_alerts_come_once_whatever_the_order(spark, tmp_path):
+    cond = (eq("a", "1") | eq("b", "1")) & exists("c")
+    schema = "request_id bigint, seq bigint, session_id bigint, key string, value string, id1 bigint, id2 bigint"
+    # Made-up records in four deliveries: (session, key, value, meta id).
+    deliveries = [
+        [(1, "c", "x", 9), (2, "a", "1", 5), (2, "c", None, 1), (3, "b", "1", 4), (3, "c", "y", 6), (4, "a", "2", 1), (4, "c", "z", 2)],
+        [(1, "b", "1", 12), (2, "c", "x", 3), (3, "a", "1", 8)],
+        [(1, "a", "1", 10), (3, "c", "y", 6), (1, "b", "1", 12)],
+        [(3, "b", "1", 4)],
+    ]
+    want = [{3: 6}, {1: 12, 2: 5, 3: 6}, {1: 10, 2: 5, 3: 6}, {1: 10, 2: 5, 3: 6}]
+    for i, (rows, alerts) in enumerate(zip(deliveries, want, strict=True)):
+        spark.createDataFrame([(i, n, s, k, v, m, m) for n, (s, k, v, m) in enumerate(rows)], schema).write.parquet(f"{tmp_path}/in/{i}")
+        alert_stream(meta_stream(spark, f"{tmp_path}/in/*"), cond, f"{tmp_path}/alerts", f"{tmp_path}/state").awaitTermination()
+        assert {r.session_id: r.complete_id1 for r in read_alerts(spark, f"{tmp_path}/alerts").collect()} == alerts
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == 4  # three alerts, and one with a lower id
