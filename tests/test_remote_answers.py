@@ -6,7 +6,7 @@ import pytest
 
 from metafold.operators.sightings import search_text
 from metafold.plans.ingest import ingest_batch, read_ingested
-from metafold.plans.remote_answers import newest_answers, query_answers, value_answers
+from metafold.plans.remote_answers import askable, query_answers, save_answers, value_answers
 from metafold.runtime import fresh_dir
 
 ATTEMPTS = "request_id long, attempt int, status int, body string, error string"
@@ -16,14 +16,21 @@ def _body(*records):
     return json.dumps([{"results": {"fields": [r]}} for r in records])
 
 
+def _answers(spark, requests, responses, refetched):
+    return save_answers(askable(requests), responses, refetched, fresh_dir(spark, "test_answers"))[0]
+
+
+REQUESTS = "request_id long, msg string, query string, where_clause string, field_name string, size int"
+
+
 def test_sessions_are_runs_and_newer_answers_win(spark):
     record = lambda group, kind, value: {"group": group, "type": kind, "value": value}
     old = _body(record(1, "a", "old"))
     new = _body(record(1, "a.b", 1), record("1", "a_b", "2"), record(2, "c", None), record(2, "c", "x"), record(1, "c", "y"), record(3, "c", "z"))
     responses = spark.createDataFrame([(1, 9, 200, old, None), (2, 1, 200, "{oops", None), (3, 1, 200, old, None)], ATTEMPTS)
     later = spark.createDataFrame([(1, 2, 200, new, None), (1, 3, 500, "no", None), (3, 2, None, None, "timeout")], ATTEMPTS)
-    requests = spark.createDataFrame([(i, "query") for i in (1, 2, 3, 4)], "request_id long, msg string")
-    got = sorted((r.request_id, r.pos, r.session_id, r.meta) for r in query_answers(requests, newest_answers(responses, later), records=3).collect())
+    requests = spark.createDataFrame([(i, "query", "select *", None, None, None) for i in (1, 2, 3, 4)], REQUESTS)
+    got = sorted((r.request_id, r.pos, r.session_id, r.meta) for r in query_answers(requests, _answers(spark, requests, responses, later), records=3).collect())
     assert got == [(1, 1, 1, {"a_b": "2"}), (1, 2, 2, {"c": "x"}), (1, 3, 1, {"c": "y"}), (3, 1, 1, {"a": "old"})]
 
 
@@ -31,8 +38,8 @@ def test_each_question_is_answered_once(spark):
     count = lambda value, n: {"type": "k", "value": value, "count": n}
     first, second = _body(count("a", 5)), _body(count("c", 1), count("b", 7), count("a", 7), count("d", None))
     responses = spark.createDataFrame([(1, 1, 200, first, None), (2, 1, 200, second, None), (3, 1, 200, "42", None)], ATTEMPTS)
-    requests = spark.createDataFrame([(i, "values", "w", "k", 17) for i in (1, 2, 3)], "request_id long, msg string, where_clause string, field_name string, size int")
-    got = sorted(tuple(r) for r in value_answers(requests, newest_answers(responses, responses.limit(0))).collect())
+    requests = spark.createDataFrame([(i, "values", None, "w", "k", 17) for i in (1, 2, 3)], REQUESTS)
+    got = sorted(tuple(r) for r in value_answers(requests, _answers(spark, requests, responses, responses.limit(0))).collect())
     assert got == [("w", "k", 2, 1, "a", 7), ("w", "k", 2, 2, "b", 7)]
 
 
@@ -57,3 +64,26 @@ def test_refetched_answers_replace_stored_ones_in_any_order(spark):
         assert got == [(1, 4, 0, "newest"), (2, 1, 0, "kept")]
         bad = sorted((r.request_id, r.attempt, r.seq) for r in read_ingested(spark, table, "quarantine", with_attempt=True).collect())
         assert bad == [(1, 4, 1 << 32), (2, 2, None)]
+
+
+def test_answers_are_saved_once_and_gaps_reported(spark):
+    record = {"group": 1, "type": "k", "value": "v"}
+    rows = [(1, 1, 200, _body(record), None), (1, 1, 200, _body(record), None), (2, 1, 200, "{oops", None), (3, 1, 500, "no", None), (5, 1, 200, _body(record), None)]
+    requests = askable(spark.createDataFrame([(i, "query", " " if i == 5 else "select *", None, None, None) for i in range(1, 6)], REQUESTS))
+    folder = fresh_dir(spark, "test_saved")
+    answers, report = save_answers(requests, spark.createDataFrame(rows, ATTEMPTS), spark.createDataFrame([], ATTEMPTS), folder)
+    assert {r.request_id: r.problem for r in report.collect()} == {2: "unreadable answer", 3: "no answer", 4: "no answer", 5: "empty query"}
+    assert sorted(r.request_id for r in spark.read.parquet(f"{folder}/answers").collect()) == [1, 2]
+    assert [r.session_id for r in query_answers(requests, answers).collect()] == [1]
+
+
+def test_a_later_fetch_replaces_an_answer_with_a_higher_number(spark):
+    record = lambda value: {"id1": 1, "id2": 1, "group": "7", "type": "k", "value": value}
+    stored = spark.createDataFrame([(1, 2, 200, _body(record("old")), None), (2, 3, 200, _body(record("kept")), None)], ATTEMPTS)
+    again = spark.createDataFrame([(1, 1, 200, _body(record("new")), None), (1, 2, 200, _body(record("newer")), None), (2, 1, 200, "{oops", None)], ATTEMPTS)
+    requests = spark.createDataFrame([(i, "query") for i in (1, 2)], "request_id long, msg string")
+    for batches in ([(stored, 0), (again, 1)], [(again, 1), (stored, 0), (again, 1)]):
+        table = fresh_dir(spark, "test_fetch_rounds")
+        for batch, fetch_round in batches:
+            ingest_batch(requests, batch, table, unreadable="skip", fetch_round=fetch_round)
+        assert sorted((r.request_id, r.attempt, r.value) for r in read_ingested(spark, table, with_attempt=True).collect()) == [(1, 2, "newer"), (2, 3, "kept")]
