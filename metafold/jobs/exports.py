@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metafold.jobs import conditions as C
 from metafold.jobs.sessions import NON_NULL_CTE, meta
 from metafold.operators import aggregate_values
+from metafold.plans.session_parts import write_session_parts
 from metafold.plans.session_table import publish_by_day, session_table
 from metafold.runtime import fresh_dir, write_parquet
 from metafold.sources.sinks import sessions_json, value_counts_json, write_json_lines
@@ -53,3 +54,14 @@ s AS (
   FROM timed GROUP BY session_id)
 SELECT session_id, start, CAST(start AS DATE), service, ip_src, ip_dst, action, alias_host, user_src FROM s
 """
+
+
+def session_lists_in_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's values as lists, one part per key and response, from a table stored by session id."""
+    return spark.table(write_session_parts(meta(spark, data_dir)))
+
+
+SESSION_LISTS_IN_PARTS_SQL = f"""
+WITH {NON_NULL_CTE}
+SELECT session_id, key, request_id, list(value ORDER BY seq) FROM nn GROUP BY session_id, key, request_id
+"""

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metafold.jobs.sessions import NON_NULL_CTE, meta
 from metafold.operators import sightings
+from metafold.operators.graph import connected_groups
+from metafold.operators.select import non_null
+from metafold.operators.text_index import search_text_index, write_text_index
 from metafold.runtime import fresh_dir, write_parquet
 
 NEWCOMER_KEYS = ["alias.host", "user.src", "checksum.src", "checksum.dst"]
 SEARCH_TERMS = ["svchost", "résumé", "login failed", "kiosk-0001"]
+INDEXED_TERMS = [".ps1", "Отчёт_2", "SRV-00", "~1"]
 
 _TIMES_CTE = """
 times AS (
@@ -58,3 +63,27 @@ WITH {NON_NULL_CTE}, terms AS (SELECT unnest(['svchost', 'résumé', 'login fail
 SELECT term, session_id, list_sort(list(DISTINCT key)), count(DISTINCT (request_id, seq))
 FROM nn JOIN terms ON contains(lower(value), term) GROUP BY term, session_id
 """
+
+
+def find_values_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that mention scripts, reports, servers or shortened names, found through a saved index."""
+    index = fresh_dir(spark, "find_values_by_text")
+    write_text_index(meta(spark, data_dir), index)
+    return search_text_index(spark, index, INDEXED_TERMS)
+
+
+FIND_VALUES_BY_TEXT_SQL = f"""
+WITH {NON_NULL_CTE}, terms AS (SELECT unnest(['.ps1', 'Отчёт_2', 'SRV-00', '~1']) AS term)
+SELECT term, key, value, count(DISTINCT session_id)
+FROM nn JOIN terms ON contains(lower(value), lower(term)) GROUP BY term, key, value
+"""
+
+
+def address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that are connected by traffic, directly or through others."""
+    rows = non_null(meta(spark, data_dir))
+    ends = lambda key, name: rows.where(F.col("key") == key).select("session_id", F.col("value").alias(name)).distinct()
+    # Linking every address of a session to its first source connects the same addresses with far fewer links.
+    sources, targets = ends("ip.src", "address"), ends("ip.dst", "address")
+    hubs = sources.groupBy("session_id").agg(F.min("address").alias("hub")).join(targets.select("session_id").distinct(), "session_id", "left_semi")
+    return connected_groups(sources.union(targets).join(hubs, "session_id"), "address", "hub").toDF("address", "group_address", "members")

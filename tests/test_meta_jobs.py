@@ -2,7 +2,7 @@
 
 import pytest
 
-from metafold.jobs import counts, exports, operators, quality, remote, sessions, streams
+from metafold.jobs import counts, exports, operators, quality, remote, sessions, sightings, streams
 from tests.sqlcheck import duck, rows
 
 CASES = [
@@ -12,6 +12,8 @@ CASES = [
     (counts.key_profile, counts.KEY_PROFILE_SQL),
     (counts.value_counts_records, counts.VALUE_COUNTS_RECORDS_SQL),
     (exports.publish_session_table, exports.PUBLISH_SESSION_TABLE_SQL),
+    (exports.session_lists_in_parts, exports.SESSION_LISTS_IN_PARTS_SQL),
+    (sightings.find_values_by_text, sightings.FIND_VALUES_BY_TEXT_SQL),
     (quality.check_sessionid_consistency, quality.CHECK_SESSIONID_CONSISTENCY_SQL),
     (quality.conflicting_values, quality.CONFLICTING_VALUES_SQL),
     (quality.dedupe_meta_records, quality.DEDUPE_META_RECORDS_SQL),
