@@ -10,13 +10,21 @@ from metafold.runtime import fresh_dir, read_table, write_parquet
 
 #: Share of a text's letter sequences that its language must know.  Prose has over 0.8; a few words can have none.
 LEAST_SCORE = 0.05
-FEW_WORDS = 50  # characters
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters or in no known language; the others get the language found."""
-    found = language.identify(docs, language.train(docs), out_col="_language")
-    kept = found.where((F.col("_language.language") != language.UNKNOWN) & ((F.col("_language.score") >= LEAST_SCORE) | (F.length("text") <= FEW_WORDS)))
+    """Drops documents without letters or in no known language; the others get the language found.
+
+    The score of a short text says little, so a document goes only if its score
+    is too low even with the error that a text of its length can have.  Without
+    any labelled document no language is known, and all documents stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model, out_col="_language")
+    highest = F.col("_language.score") + 1 / F.sqrt(F.greatest(F.length("text"), F.lit(1)))
+    kept = found.where((F.col("_language.language") != language.UNKNOWN) & (highest >= LEAST_SCORE))
     return kept.withColumn("lang", F.col("_language.language")).drop("_language")
 
 

@@ -10,22 +10,22 @@ where the budget does.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from metafold.runtime import fresh_dir, write_parquet
 
-MAX_SOURCES = 100_000
-
-
 class Target(NamedTuple):
+    """A source with ``n`` of all ``total`` tokens is passed over ``scale * (n / total) ** (exponent - 1)`` times."""
+
     exponent: float
-    repeats: dict[str, float]  # passes over each source
+    scale: float
+    total: int
 
 
 def bisect(holds: Callable[[float], bool]) -> float:
@@ -39,37 +39,33 @@ def bisect(holds: Callable[[float], bool]) -> float:
     return high
 
 
-def weights(tokens: dict[str, int], exponent: float) -> dict[str, float]:
-    total = sum(tokens.values())
-    powers = {s: (n / total) ** exponent for s, n in tokens.items()}
-    return {s: p / sum(powers.values()) for s, p in powers.items()}
-
-
-def entropy(shares: dict[str, float]) -> float:
-    return -sum(w * math.log(w) for w in shares.values() if w > 0)
-
-
-def solve(tokens: dict[str, int], budget: int | None, max_repeats: float, target_entropy: float | None) -> Target:
-    """Exponent and passes for sources that have tokens.
+def solve(sizes: np.ndarray, sources: np.ndarray, budget: int | None, max_repeats: float, target_entropy: float | None) -> Target:
+    """The mix of sources that have tokens: ``sources[i]`` of them have ``sizes[i]`` tokens each.
 
     Without a budget the mix is as long as it takes to use every document of
     every source once.  With ``target_entropy`` (in nats) the exponent gives
     that entropy, or comes as near as it can; else the mix is as flat as
     ``max_repeats`` allows.
     """
+    if not len(sizes):
+        return Target(1.0, 1.0, 1)
+    total = int((sizes * sources).sum())
+    shares = sizes / total
+
+    def scale(exponent: float) -> float:
+        """So that all weights add up to one, times the length of the mix for the tokens there are."""
+        whole = (sources * shares**exponent).sum()
+        return budget / total / whole if budget is not None else (shares ** (1 - exponent)).max()
 
-    def repeats(exponent: float) -> dict[str, float]:
-        shares = weights(tokens, exponent)
-        length = budget if budget is not None else max(n / shares[s] for s, n in tokens.items())
-        return {s: shares[s] * length / n for s, n in tokens.items()}
+    def entropy(exponent: float) -> float:
+        weights = shares**exponent / (sources * shares**exponent).sum()
+        return float(-(sources * weights * np.log(weights)).sum())
 
-    if not tokens:
-        return Target(1.0, {})
     if target_entropy is not None:
-        exponent = bisect(lambda x: entropy(weights(tokens, x)) <= target_entropy)
+        exponent = bisect(lambda x: entropy(x) <= target_entropy)
     else:
-        exponent = bisect(lambda x: max(repeats(x).values()) <= max_repeats)
-    return Target(exponent, repeats(exponent))
+        exponent = bisect(lambda x: (scale(x) * shares ** (x - 1)).max() <= max_repeats)
+    return Target(exponent, float(scale(exponent)), total)
 
 
 def words_in(text: Column) -> Column:
@@ -100,18 +96,15 @@ def mix(
     source, place = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")), F.xxhash64(F.col(id_col).cast("string"))
     slim = docs.select(source.alias("source"), place.alias("place"), words_in(F.col(text_col)).alias("tokens"))
     slim = write_parquet(slim, fresh_dir(spark, "mix-tokens"))
-    totals = slim.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    target = solve({r.source: r.tokens for r in totals if r.tokens}, budget, max_repeats, target_entropy)
-
-    rows = []
-    for r in totals:
-        repeats = target.repeats.get(r.source, 1.0)
-        passes = math.floor(repeats + 1e-9)
-        blocks = 1 << max(0, math.ceil(math.log2(math.sqrt(r.docs))))  # as many blocks as documents in a block
-        rows.append((r.source, repeats, passes, max(0, round((repeats - passes) * r.tokens)), blocks))
-    plan = spark.createDataFrame(rows, "source string, repeats double, passes int, rest bigint, blocks bigint")
+    totals = write_parquet(slim.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")), fresh_dir(spark, "mix-sources"))
+    # Sources of one size are alike; n different sizes need n * n / 2 tokens, so there can't be many.
+    alike = totals.where("tokens > 0").groupBy("tokens").agg(F.count("*").alias("n")).toArrow()
+    target = solve(alike.column("tokens").to_numpy().astype(np.float64), alike.column("n").to_numpy(), budget, max_repeats, target_entropy)
+    repeats = F.when(F.col("tokens") > 0, target.scale * F.pow(F.col("tokens") / target.total, target.exponent - 1)).otherwise(1.0)
+    plan = totals.withColumn("repeats", repeats).withColumn("passes", F.floor(F.col("repeats") + 1e-9).cast("int"))
+    rest = F.greatest(F.lit(0), F.rint((F.col("repeats") - F.col("passes")) * F.col("tokens")).cast("bigint"))
+    blocks = F.expr("shiftleft(1L, int(ceil(log2(sqrt(docs)))))")  # as many blocks as documents in a block
+    plan = write_parquet(plan.select("source", "repeats", "passes", rest.alias("rest"), blocks.alias("blocks")), fresh_dir(spark, "mix-plan"))
 
     def rank(turn: Column) -> Column:
         """Place of a document's block in a pass: an odd multiplier permutes a power of two."""
@@ -120,18 +113,18 @@ def mix(
         return (block * (step * 2 + 1) + step).bitwiseAND(F.col("blocks") - 1)
 
     # Where the last pass of each source ends: whole blocks first, then documents of one block.
-    ranked = slim.join(F.broadcast(plan), "source").where("rest > 0").withColumn("rank", rank(F.col("passes")))
+    ranked = slim.join(plan, "source").where("rest > 0").withColumn("rank", rank(F.col("passes")))
     sums = ranked.groupBy("source", "rank", "rest").agg(F.sum("tokens").alias("tokens"))
     before = F.coalesce(F.sum("tokens").over(Window.partitionBy("source").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last = sums.withColumn("before", before).where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("tokens")))
     last = last.select("source", "rank", (F.col("rest") - F.col("before")).alias("room"))
     filled = F.sum("tokens").over(Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    within = ranked.select("source", "rank", "place", "tokens").join(F.broadcast(last), ["source", "rank"]).withColumn("filled", filled)  # at most a row per source
+    within = ranked.select("source", "rank", "place", "tokens").join(last, ["source", "rank"]).withColumn("filled", filled)
     ends = within.groupBy("source").agg(F.min("rank").alias("last_rank"), F.max(F.when(F.col("filled") <= F.col("room"), F.col("place"))).alias("last_place"))
-    ends = write_parquet(plan.join(ends, "source", "left"), fresh_dir(spark, "mix-plan"))
+    ends = write_parquet(plan.join(ends, "source", "left"), fresh_dir(spark, "mix-ends"))
 
     named = docs.drop("mix_pass", "mix_position").select(F.struct("*").alias("doc"), source.alias("source"), place.alias("place"))
-    taken = named.join(F.broadcast(ends), "source")  # MAX_SOURCES rows at most
+    taken = named.join(ends, "source")
     partly = (rank(F.col("passes")) < F.col("last_rank")) | ((rank(F.col("passes")) == F.col("last_rank")) & (F.col("place") <= F.col("last_place")))
     copies = F.col("passes") + F.coalesce(partly, F.lit(False)).cast("int")
     each = taken.withColumn("copies", copies).where("copies > 0").withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

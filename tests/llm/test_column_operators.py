@@ -4,6 +4,7 @@ import random
 import re
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +186,21 @@ def test_mix_keeps_to_its_budget(spark):
     used = {r[0]: r[1] for r in cut.groupBy("source").agg(F.sum(words)).collect()}
     assert all(1490 <= n <= 1500 for n in used.values()) and len(used) == 2  # as even as it gets, cut at a document
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_any_number_of_sources(spark):
+    rows = [(i, f"site{i % 4000}", "w " * (1 + i % 4000 % 3)) for i in range(12_000)] + [(i, "big", "w w") for i in range(12_000, 20_000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id int, source string, text string"), max_repeats=3.0)
+    taken = mixed.groupBy("source").agg(F.countDistinct("doc_id").alias("ids"), F.count("*").alias("n"))
+    assert taken.where("(source = 'big' and ids = 8000 and n = 8000) or (source <> 'big' and ids = 3 and n between 6 and 9)").count() == 4001
+
+
+def test_exponents_meet_their_limits():
+    sizes, sources = np.array([1e3, 1e4, 1e6]), np.array([50, 3, 1])
+    shares = sizes / (sizes * sources).sum()
+    found = mixing.solve(sizes, sources, None, 4.0, None)
+    repeats = found.scale * shares ** (found.exponent - 1)
+    assert abs(repeats.max() - 4) < 1e-6 and abs(repeats.min() - 1) < 1e-9
+    found = mixing.solve(sizes, sources, 500_000, 0.0, 2.0)
+    weights = found.scale * shares ** (found.exponent - 1) * sizes / 500_000
+    assert abs((weights * sources).sum() - 1) < 1e-9 and abs(-(sources * weights * np.log(weights)).sum() - 2) < 1e-6
