@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,12 @@ from metafold.operators import sightings
 from metafold.operators.graph import connected_groups
 from metafold.operators.select import non_null
 from metafold.operators.text_index import search_text_index, write_text_index
-from metafold.runtime import fresh_dir, write_parquet
+from metafold.plans.daily_summaries import distinct_per_span, write_daily_summaries
+from metafold.plans.value_index import sessions_with_values, write_value_index
+from metafold.runtime import fresh_dir, read_table, write_parquet
+from metafold.sources.lines import text_members
+
+log = logging.getLogger(__name__)
 
 NEWCOMER_KEYS = ["alias.host", "user.src", "checksum.src", "checksum.dst"]
 SEARCH_TERMS = ["svchost", "résumé", "login failed", "kiosk-0001"]
@@ -87,3 +94,31 @@ def address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, targets = ends("ip.src", "address"), ends("ip.dst", "address")
     hubs = sources.groupBy("session_id").agg(F.min("address").alias("hub")).join(targets.select("session_id").distinct(), "session_id", "left_semi")
     return connected_groups(sources.union(targets).join(hubs, "session_id"), "address", "hub").toDF("address", "group_address", "members")
+
+
+def host_sources_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many source addresses each host had in the week up to each day, from saved daily summaries."""
+    folder = fresh_dir(spark, "host_sources_per_week")
+    write_daily_summaries(meta(spark, data_dir), folder)
+    return distinct_per_span(spark, folder).toDF("host", "last_day", "sources")
+
+
+HOST_SOURCES_PER_WEEK_SQL = f"""
+WITH {NON_NULL_CTE}, {_TIMES_CTE},
+pairs AS (
+  SELECT DISTINCT h.value AS host, s.value AS source, CAST(make_timestamp(first * 1000000) AS DATE) AS day
+  FROM nn h JOIN nn s USING (session_id) JOIN times USING (session_id) WHERE h.key = 'alias.host' AND s.key = 'ip.src')
+SELECT d.host, d.day, count(DISTINCT p.source)
+FROM (SELECT DISTINCT host, day FROM pairs) d JOIN pairs p ON p.host = d.host AND p.day BETWEEN d.day - 6 AND d.day GROUP BY d.host, d.day
+"""
+
+
+def match_exported_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that handled a file of an exported case, by checksum; lines that can't be read are saved and counted in the log."""
+    keys, folder = ["checksum.src", "checksum.dst"], fresh_dir(spark, "match_exported_files")
+    wanted, faults = text_members(read_table(spark, data_dir, "meta_lines"), keys)
+    unreadable = write_parquet(faults, f"{folder}/unreadable").count()
+    if unreadable:
+        log.warning("%d lines could not be read; see %s/unreadable", unreadable, folder)
+    index = write_value_index(meta(spark, data_dir), keys, f"{folder}/index")
+    return sessions_with_values(index, wanted).withColumnRenamed("value", "checksum")

@@ -1,5 +1,6 @@
-"""The text index, connected groups, and sessions stored in parts, on small made-up rows."""
+"""Saved indexes and summaries, connected groups, and sessions stored in parts."""
 
+import json
 import os
 import random
 
@@ -11,7 +12,9 @@ from metafold.operators import matching_sessions
 from metafold.operators.graph import connected_groups
 from metafold.operators.text_index import search_text_index, write_text_index
 from metafold.plans.session_parts import session_parts, write_session_parts
+from metafold.plans.daily_summaries import distinct_per_span, write_daily_summaries
 from metafold.runtime import fresh_dir
+from tests.sqlcheck import duck
 
 META = "request_id bigint, seq bigint, session_id bigint, key string, value string"
 
@@ -82,3 +85,44 @@ def test_lookups_do_not_shuffle_the_stored_parts(spark, odd):
         assert {r.session_id for r in found.collect()} == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_weekly_sources_are_within_five_percent(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    exact = {(host, day): n for host, day, n in duck(path, sightings.HOST_SOURCES_PER_WEEK_SQL)}
+    found = {(r.host, r.last_day): r.sources for r in sightings.host_sources_per_week(spark, path).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_summaries_of_many_values_combine(spark):
+    # Made-up sessions of one host on three days, 20,000 sources each, half of them new every day.
+    def day(d):
+        rows = spark.range(20_000).selectExpr(f"id + {20_000 * d} AS session_id", f"explode(map('alias.host', 'h', 'ip.src', concat('s', id + {10_000 * d}), 'time', '{86_400 * d}')) AS (key, value)")
+        return rows.selectExpr("0L AS request_id", "0L AS seq", "*")
+
+    path = fresh_dir(spark, "test_summaries")
+    for d in range(3):
+        write_daily_summaries(day(d), path)
+    for days, want in ((1, [20_000] * 3), (2, [20_000, 30_000, 30_000]), (9, [20_000, 30_000, 40_000])):
+        found = [r.estimate for r in distinct_per_span(spark, path, days).orderBy("last_day").collect()]
+        assert all(abs(got - n) < 0.05 * n for got, n in zip(found, want, strict=True))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_exported_files_equal_brute_force(spark, data_root, folder):
+    path, keys = os.path.join(data_root, folder), ("checksum.src", "checksum.dst")
+    wanted = set()
+    for (line,) in spark.read.parquet(f"{path}/meta_lines.parquet").select("line").collect():
+        try:
+            record = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(record, dict) and record.get("type") in keys and isinstance(record.get("value"), str) and record["value"]:
+            wanted.add(record["value"].lower())
+    want = {}
+    for r in spark.read.parquet(f"{path}/meta_records.parquet").where("key in ('checksum.src', 'checksum.dst') and value is not null").collect():
+        if r.value.lower() in wanted:
+            want.setdefault((r.value.lower(), r.session_id), set()).add(r.key)
+    found = {(r.checksum, r.session_id): r["keys"] for r in sightings.match_exported_files(spark, path).collect()}
+    assert found == {k: sorted(v) for k, v in want.items()}
