@@ -122,3 +122,22 @@ def match_exported_files(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("%d lines could not be read; see %s/unreadable", unreadable, folder)
     index = write_value_index(meta(spark, data_dir), keys, f"{folder}/index")
     return sessions_with_values(index, wanted).withColumnRenamed("value", "checksum")
+
+
+def attribute_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely user of each session without one: whoever was last seen at the same source address."""
+    return sightings.likely_users(meta(spark, data_dir)).withColumnRenamed("user", "user_src")
+
+
+ATTRIBUTE_USERS_SQL = f"""
+WITH {NON_NULL_CTE}, {_TIMES_CTE},
+timed AS (SELECT DISTINCT session_id, value AS source, first AS t FROM nn JOIN times USING (session_id) WHERE key = 'ip.src' AND first IS NOT NULL),
+users AS (SELECT session_id, min(value) AS who FROM nn WHERE key = 'user.src' GROUP BY session_id),
+seen AS (SELECT source, t, min(session_id) AS seen_session, arg_min(who, session_id) AS who FROM timed JOIN users USING (session_id) GROUP BY source, t),
+found AS (
+  SELECT w.session_id, s.t, s.seen_session, s.who
+  FROM (SELECT * FROM timed WHERE session_id NOT IN (SELECT session_id FROM users)) w
+  ASOF LEFT JOIN seen s ON w.source = s.source AND w.t > s.t)
+SELECT session_id, who, seen_session, make_timestamp(t * 1000000)
+FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY t DESC NULLS LAST, seen_session, who) AS n FROM found) WHERE n = 1
+"""

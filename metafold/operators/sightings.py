@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metafold.functions.values import epoch_to_timestamp, integer_value
@@ -51,3 +51,31 @@ def search_text(meta: DataFrame, terms: list[str]) -> DataFrame:
     matching = F.filter(F.array(*[F.lit(t) for t in dict.fromkeys(terms)]), lambda t: F.contains(value, F.lower(t)))
     hits = non_null(meta).select("session_id", "request_id", "seq", "key", F.explode(matching).alias("term")).distinct()
     return hits.groupBy("term", "session_id").agg(F.array_sort(F.collect_set("key")).alias("keys"), F.count_distinct("request_id", "seq").alias("hits"))
+
+
+def likely_users(meta: DataFrame, source_key: str = "ip.src", user_key: str = "user.src") -> DataFrame:
+    """``(session_id, user, seen_session, seen_at)`` for each timed session with a source but no user.
+
+    The user is the one last seen, strictly earlier, at any source of the
+    session; ties go to the smaller session, then to the first user in binary
+    order.  Without such a sighting the last three are NULL.  Sightings are
+    searched by source and day, and each day starts from the last sighting
+    before it, so a busy source is no single task.
+    """
+    rows = non_null(meta)
+    sources = rows.where(F.col("key") == source_key).select("session_id", F.col("value").alias("source")).distinct()
+    timed = sources.join(session_times(meta).select("session_id", F.col("first").alias("t")), "session_id").withColumn("day", F.floor(F.col("t") / 86400))
+    users = rows.where(F.col("key") == user_key).groupBy("session_id").agg(F.min("value").alias("user"))
+    seen = timed.join(users, "session_id").groupBy("source", "day", "t").agg(F.min(F.struct("session_id", "user")).alias("s"))
+    seen = seen.select("source", "day", "t", F.struct("t", "s.session_id", "s.user").alias("seen"))
+
+    wanted = timed.join(users, "session_id", "left_anti")
+    both = wanted.select("source", "day", "t", "session_id", F.lit(None).cast(seen.schema["seen"].dataType).alias("seen")).unionByName(seen.withColumn("session_id", F.lit(None).cast("bigint")).select("source", "day", "t", "session_id", "seen"))
+    today = Window.partitionBy("source", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("today", F.last("seen", ignorenulls=True).over(today))
+    before = Window.partitionBy("source").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = both.groupBy("source", "day").agg(F.max_by("seen", F.when(F.col("seen").isNotNull(), F.col("t"))).alias("latest"))
+    days = days.select("source", "day", F.last("latest", ignorenulls=True).over(before).alias("earlier"))
+    asked = found.where("session_id is not null").join(days, ["source", "day"]).select("session_id", F.coalesce("today", "earlier").alias("s"))
+    best = asked.groupBy("session_id").agg(F.min(F.when(F.col("s").isNotNull(), F.struct((-F.col("s.t")).alias("age"), "s.session_id", "s.user"))).alias("b"))
+    return best.select("session_id", "b.user", F.col("b.session_id").alias("seen_session"), epoch_to_timestamp((-F.col("b.age")).cast("string")).alias("seen_at"))
