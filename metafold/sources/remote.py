@@ -100,7 +100,9 @@ def http_transport(auth: tuple[str, str] | None = None, verify: bool = True) ->
             _requests = None
         if _requests is not None:
             # One connection pool per task: the closure is unpickled once per task.
-            session = reuse.setdefault("session", _requests.Session())
+            if "session" not in reuse:
+                reuse["session"] = _requests.Session()
+            session = reuse["session"]
             call = session.get if verb == "get" else session.post
             res = call(url, params=params, auth=auth, verify=verify, timeout=timeout)
             return res.status_code, res.text

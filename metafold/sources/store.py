@@ -43,6 +43,17 @@ class Written(str):
     """A JSON number as it is written."""
 
 
+def json_text(value: object) -> str:
+    """A parsed JSON value as text, with its numbers as they were written; a string as is inside quotes."""
+    if isinstance(value, Written):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def page_params(query: str, first: int, size: int) -> dict[str, str]:
     """Parameters of a request for up to ``size`` records with meta ids from ``first`` on."""
     return {"msg": "query", "query": query, "id1": str(first), "id2": "0", "size": str(size), "force-content-type": "application/json"}
@@ -63,7 +74,7 @@ def page_records(body: str) -> tuple[list[tuple], int | None]:
     for f in fields:
         value, group = f.get("value"), str(f.get("group", ""))
         if value is not None and group.lstrip("+-").isdecimal():
-            text = str(value) if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+            text = str(value) if isinstance(value, str) else json_text(value)
             records.append((int(f["id1"]), int(f.get("id2", f["id1"])), int(group), f.get("type"), text))
     return records, max((int(f["id1"]) for f in fields), default=None)
 

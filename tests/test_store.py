@@ -86,8 +86,8 @@ def test_newest_id_and_failures():
 
 def test_values_keep_their_text():
     field = '{"id1": 1, "id2": 2, "group": "7", "type": "k", "value": %s}'
-    body = '[{"results": {"fields": [%s]}}, {"flags": 1}]' % ",".join(field % v for v in ("1.50", "1e3", "true", '"x"', "null", '{"a":1}'))
+    body = '[{"results": {"fields": [%s]}}, {"flags": 1}]' % ",".join(field % v for v in ("1.50", "1e3", "true", '"x"', "null", '{"a":[1.50,"1"]}'))
     records, last = page_records(body)
-    assert [r[4] for r in records][:4] == ["1.50", "1e3", "true", "x"] and last == 1
+    assert [r[4] for r in records] == ["1.50", "1e3", "true", "x", '{"a":[1.50,"1"]}'] and last == 1
     with pytest.raises(ValueError):
         page_records("42")
