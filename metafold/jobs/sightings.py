@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metafold.functions.values import epoch_to_timestamp
 from metafold.jobs.sessions import NON_NULL_CTE, meta
 from metafold.operators import sightings
-from metafold.operators.graph import connected_groups
+from metafold.operators.graph import connected_groups, earliest_arrivals
 from metafold.operators.select import non_null
 from metafold.operators.text_index import search_text_index, write_text_index
 from metafold.plans.daily_summaries import distinct_per_span, write_daily_summaries
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 
 NEWCOMER_KEYS = ["alias.host", "user.src", "checksum.src", "checksum.dst"]
 SEARCH_TERMS = ["svchost", "résumé", "login failed", "kiosk-0001"]
+TRACED_ADDRESS = "10.20.0.5"
 INDEXED_TERMS = [".ps1", "Отчёт_2", "SRV-00", "~1"]
 
 _TIMES_CTE = """
@@ -141,3 +143,26 @@ found AS (
 SELECT session_id, who, seen_session, make_timestamp(t * 1000000)
 FROM (SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY t DESC NULLS LAST, seen_session, who) AS n FROM found) WHERE n = 1
 """
+
+
+def trace_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When something that began at one address could have reached each other address, and in which session."""
+    rows = non_null(meta(spark, data_dir))
+    ends = lambda key: rows.where(F.col("key") == key).select(F.col("value").alias("node"), F.col("session_id").alias("event")).distinct()
+    times = sightings.session_times(rows).select(F.col("session_id").alias("event"), F.col("first").alias("at"))
+    found = earliest_arrivals(ends("ip.src").join(times, "event"), ends("ip.dst"), TRACED_ADDRESS)
+    return found.select(F.col("node").alias("address"), epoch_to_timestamp(F.col("at").cast("string")).alias("reached_at"), F.col("event").alias("session_id"))
+
+
+TRACE_SPREAD_SQL = f"""
+WITH RECURSIVE {NON_NULL_CTE}, {_TIMES_CTE},
+sources AS (SELECT DISTINCT value AS address, session_id, first AS t FROM nn JOIN times USING (session_id) WHERE key = 'ip.src' AND first IS NOT NULL),
+targets AS (SELECT DISTINCT value AS address, session_id FROM nn WHERE key = 'ip.dst'),
+carried AS (
+  SELECT session_id, t FROM sources WHERE address = '10.20.0.5'
+  UNION
+  SELECT s.session_id, s.t
+  FROM (SELECT address, min(t) AS t FROM carried JOIN targets USING (session_id) GROUP BY address) r JOIN sources s ON s.address = r.address AND s.t > r.t)
+SELECT address, make_timestamp(min(t) * 1000000), arg_min(session_id, (t, session_id))
+FROM carried JOIN targets USING (session_id) WHERE address <> '10.20.0.5' GROUP BY address
+"""

@@ -40,3 +40,37 @@ def connected_groups(links: DataFrame, a_col: str, b_col: str) -> DataFrame:
     found = nodes.withColumn("root", F.col("node")) if roots is None else nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = found.groupBy("root").agg(F.min("node").alias("first"), F.count("*").alias("members"))
     return found.join(groups, "root").select("node", "first", "members")
+
+
+def earliest_arrivals(sources: DataFrame, targets: DataFrame, start: str) -> DataFrame:
+    """``(node, at, event)`` for every node that ``start`` reaches through events that come strictly one after the other.
+
+    ``sources`` has ``(node, event, at)`` and ``targets`` ``(node, event)``: at
+    the time ``at`` an event leads from each of its sources to each of its
+    targets.  ``at`` is the earliest arrival at a node and ``event`` what led
+    there, ties to the smallest.  ``start`` counts as reached before all events
+    and is left out.
+
+    Each round follows only nodes reached for the first time or earlier than
+    before, and of their events only those that this adds.  The number of rounds
+    is the number of steps of the longest chain that arrives first somewhere.
+    Each round is written, so a lost executor costs one round at most.
+    """
+    spark = sources.sparkSession
+    folder = fresh_dir(spark, "earliest-arrivals")
+    sources = write_parquet(sources.select("node", "event", "at").dropna().distinct(), f"{folder}/sources")
+    targets = write_parquet(targets.select("node", "event").where(F.col("node") != start).dropna().distinct(), f"{folder}/targets")
+    first = F.struct("at", "event").alias("first")
+    reached = spark.createDataFrame([], targets.schema).select("node", F.struct(F.lit(None).cast(sources.schema["at"].dataType).alias("at"), "event").alias("first"))
+    newest = sources.where(F.col("node") == start).select("event", "at")
+    step = 0
+    while True:
+        met = targets.join(newest.distinct(), "event").groupBy("node").agg(F.min(first).alias("first"))
+        earlier = met.join(reached.withColumnRenamed("first", "former"), "node", "left").where("former is null or first < former")
+        found = write_parquet(earlier, f"{folder}/{step}-found")
+        if found.isEmpty():
+            return reached.select("node", "first.at", "first.event")
+        reached = write_parquet(reached.union(found.select("node", "first")).groupBy("node").agg(F.min("first").alias("first")), f"{folder}/{step}-reached")
+        ahead = sources.join(found, "node").where("at > first.at and (former is null or at <= former.at)")
+        newest = write_parquet(ahead.select("event", "at").distinct(), f"{folder}/{step}-newest")
+        step += 1

@@ -9,7 +9,7 @@ import pytest
 from metafold.functions import eq
 from metafold.jobs import sightings
 from metafold.operators import matching_sessions
-from metafold.operators.graph import connected_groups
+from metafold.operators.graph import connected_groups, earliest_arrivals
 from metafold.operators.text_index import search_text_index, write_text_index
 from metafold.plans.session_parts import session_parts, write_session_parts
 from metafold.plans.daily_summaries import distinct_per_span, write_daily_summaries
@@ -46,6 +46,23 @@ def test_connected_groups_equal_brute_force(spark):
     assert connected_groups(table.limit(0), "a", "b").count() == 0
 
 
+def test_earliest_arrivals_equal_brute_force(spark):
+    rng = random.Random(5)
+    events = [(e, rng.randrange(40), {f"n{rng.randrange(60)}" for _ in range(2)}, {f"n{rng.randrange(60)}" for _ in range(2)}) for e in range(90)]
+    events += [(1000 + i, 50 + i, {f"c{i}"}, {f"c{i + 1}", "n0"}) for i in range(8)]  # a chain, one step at a time
+    events += [(2000, 50, {"n0"}, {"c0"}), (1999, 50, {"n0"}, {"c0", "n0"}), (2001, 5, {"alone"}, {"n1"})]
+    reached = {"n0": (-1, None)}
+    for at in sorted({e[1] for e in events}):  # all events of a moment start from what was reached before it
+        now = [(at, e, node) for e, t, sources, targets in events if t == at and sources & set(reached) for node in targets]
+        for at_, e, node in sorted(now):
+            reached.setdefault(node, (at_, e))
+    del reached["n0"]
+    sources = spark.createDataFrame([(n, e, t) for e, t, s, _ in events for n in s] + [(None, 1, 1), ("n0", 5, None)], "node string, event long, at long")
+    targets = spark.createDataFrame([(n, e) for e, _, _, d in events for n in d] * 2 + [(None, 1)], "node string, event long")
+    assert {r.node: (r["at"], r.event) for r in earliest_arrivals(sources, targets, "n0").collect()} == reached
+    assert earliest_arrivals(sources, targets, "nobody").count() == 0
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_address_groups(spark, data_root, folder):
     path = os.path.join(data_root, folder)

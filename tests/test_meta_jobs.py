@@ -14,6 +14,7 @@ CASES = [
     (exports.publish_session_table, exports.PUBLISH_SESSION_TABLE_SQL),
     (exports.session_lists_in_parts, exports.SESSION_LISTS_IN_PARTS_SQL),
     (sightings.attribute_users, sightings.ATTRIBUTE_USERS_SQL),
+    (sightings.trace_spread, sightings.TRACE_SPREAD_SQL),
     (sightings.find_values_by_text, sightings.FIND_VALUES_BY_TEXT_SQL),
     (quality.check_sessionid_consistency, quality.CHECK_SESSIONID_CONSISTENCY_SQL),
     (quality.conflicting_values, quality.CONFLICTING_VALUES_SQL),
