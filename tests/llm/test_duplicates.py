@@ -48,8 +48,9 @@ def test_simhash_links(spark, monkeypatch, block):
     assert {r.id: r.component for r in found} == smallest_reachable(prints, links)
 
 
-@pytest.mark.parametrize("block", [1024, 16])
-def test_vector_links(spark, monkeypatch, block):
+@pytest.mark.parametrize(("group", "block"), [(2048, 8192), (4, 1024), (4, 16), (100, 16)])
+def test_vector_links(spark, monkeypatch, group, block):
+    monkeypatch.setattr(embedding_dedup, "GROUP", group)
     monkeypatch.setattr(embedding_dedup, "BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((20, 16))
@@ -128,3 +129,21 @@ def test_copies_of_a_vector_count_as_links(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = sorted(tuple(r) for r in embedding_dedup.near_duplicates(table, recall=0.9999).collect())
     assert found == [(2, 3, 2), (2, 3, 2), (3, 3, 2), (4, 3, 2), (5, 0, 5), (7, 1, 7), (8, 1, 7), (9, 3, 2)]
+
+
+def test_links_of_many_vectors_at_default_settings(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((1500, 24))
+    vectors = np.repeat(centres, 8, axis=0) + 0.33 * rng.standard_normal((12000, 24))  # about half of the close ones are linked
+    vectors[:3000] = centres[0] + 0.15 * rng.standard_normal((3000, 24))  # a large group of near copies
+    vectors = vectors.astype(np.float32)
+    vectors[5000:5008] *= np.float32(1e30)  # their squares overflow in single precision
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).toPandas().set_index("id").sort_index()
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    truth = np.concatenate([(unit[at : at + 1000] @ unit.T >= 0.9).sum(1) - 1 for at in range(0, 12000, 1000)])
+    assert (found.n_links <= truth).all()
+    assert found.n_links[3000:].sum() >= 0.95 * truth[3000:].sum() > 1000
+    assert found.n_links[:3000].sum() >= 0.95 * truth[:3000].sum()
+    assert (found.component[:3000] == 0).all()
