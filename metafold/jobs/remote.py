@@ -10,7 +10,7 @@ from metafold.jobs.sessions import meta
 from metafold.operators import matching_sessions
 from metafold.plans.session_table import publish_by_day
 from metafold.plans.store_copy import copy_pages, read_copy, with_session_day
-from metafold.runtime import fresh_dir
+from metafold.runtime import fresh_dir, write_parquet
 from metafold.sources.remote import Transport
 from metafold.sources.remote import build_requests as per_session_requests
 from metafold.sources.store import read_store
@@ -37,7 +37,8 @@ def copy_store_by_day(spark: SparkSession, url: str, transport: Transport, **opt
     """Copies a whole store page after page, and returns its records from a table stored by UTC day."""
     work = fresh_dir(spark, "copy_store")
     copy_pages(spark, url, f"{work}/copy", transport, **options)
-    return publish_by_day(with_session_day(read_copy(spark, f"{work}/copy")), f"{work}/table")
+    records = write_parquet(read_copy(spark, f"{work}/copy"), f"{work}/records")  # decoded once; the days need them twice
+    return publish_by_day(with_session_day(records), f"{work}/table")
 
 
 def long_command_lines(spark: SparkSession, store: str, min_chars: int = 1000) -> DataFrame:

@@ -1,6 +1,7 @@
 """Copying the whole session store, which holds more than one answer can carry.
 
-The range of meta ids is cut into parts that are read side by side.  In every
+The range of meta ids is cut into parts that are read side by side, more of them
+for a larger store, so that the number of waves does not grow with it.  In every
 wave each unfinished part asks for its next page, which starts after the last
 meta id that was saved.  A folder holds the copy:
 
@@ -34,6 +35,9 @@ RANGES = "part bigint, first bigint, last bigint"
 PAGES = "part bigint, wave string, last bigint, body string"
 SAVED = "part bigint, wave string, first_id bigint, last_id bigint, records bigint, error string"
 
+PART_PAGES = 8  # in a part whose meta ids have no gaps
+MOST_PARTS = 1 << 10  # unless more are asked for
+
 
 def copy_pages(
     spark: SparkSession,
@@ -48,15 +52,18 @@ def copy_pages(
     """Copies all pages of a store to ``folder``, or what an earlier run left, and returns the report of all pages.
 
     The report has the columns of ``saved``; a page without records ends its
-    part, and one with an ``error`` was asked for again.  ``OSError`` is raised
+    part, and one with an ``error`` was asked for again.  ``ranges`` is the least
+    number of parts; ``partitions`` bounds the calls at one time.  ``OSError`` is raised
     if no part gets on.  The copy ends with the newest record at the time of the
     first run; ``max_waves`` stops it earlier.
     """
     send = transport or http_transport()
     parts = read_log(spark, f"{folder}/ranges", RANGES)
     if parts.isEmpty():
-        newest = StoreClient(url, send).newest_id()
-        cut = [(i, *r) for i, r in enumerate(id_ranges(0, newest, ranges))]
+        store = StoreClient(url, send)
+        oldest, newest = store.ask("select *", 0, 1)[1] or 0, store.newest_id()  # ids may begin anywhere
+        wanted = max(ranges, min((newest - oldest) // (PART_PAGES * page_size), MOST_PARTS))
+        cut = [(i, *r) for i, r in enumerate(id_ranges(oldest, newest, wanted))]
         spark.createDataFrame(cut, RANGES).write.mode("append").parquet(f"{folder}/ranges")
         parts = read_log(spark, f"{folder}/ranges", RANGES)
     waves = 0

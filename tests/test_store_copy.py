@@ -64,3 +64,12 @@ def test_all_records_of_a_session_have_its_day(spark):
     day = lambda s: datetime.datetime.fromtimestamp(first[s], datetime.timezone.utc).date() if s in first else None
     found = with_session_day(table).collect()
     assert len(found) == len(RECORDS) and all(r.day == day(r.session_id) for r in found)
+
+
+def test_a_larger_store_is_read_in_more_parts_not_in_more_waves(spark):
+    first = 2 * 10**15  # made-up ids: they begin far from zero
+    store = MemoryStore([(first + i, i % 9, "k", f"v{i}") for i in range(400)])
+    folder = fresh_dir(spark, "test_copy_parts")
+    pages = copy_pages(spark, "http://store", folder, store, page_size=5, ranges=2, partitions=2)
+    assert pages.select("wave").distinct().count() <= 10
+    assert read_copy(spark, folder).count() == 400
