@@ -37,6 +37,9 @@ from metafold.runtime import fresh_dir, write_parquet
 # Records of one response handled by one window partition: 2^20 positions.
 BUCKET_BITS = 20
 
+# Runs whose carried values travel together: 2^4.
+BLOCK_BITS = 4
+
 
 def run_positions(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """``(request_id, seq, session_id, run, run_start)``: one row per record position.
@@ -154,30 +157,32 @@ def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
 
     This is the fold of the web query route: a run inherits each key it lacks
     from earlier runs of the same response.  Nothing carries across responses.
-    Each ``(key, run)`` value is valid until the next run that sets the key;
-    exploding that interval produces exactly the output entries, so no join of
-    runs against keys is needed.
+    Each ``(key, run)`` value is valid until the next run that sets the key.  It
+    is sent once to every block of ``2**BLOCK_BITS`` neighbouring runs that its
+    interval touches, and each run picks the values that are valid for it there,
+    so much less is moved than there are entries in the maps.
     """
     rows = non_null(meta)
     positions = _saved(run_positions(rows, bucket_bits), "run-positions")
     per_key = _saved(_key_values(rows, positions), "run-values")
     run_rows = positions.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
     last_run = run_rows.groupBy("request_id").agg(F.max("run").alias("_last"))
-    spans = (
+    block = lambda run: F.shiftright(run, BLOCK_BITS)
+    blocks = (
         _next_run_setting_key(per_key, bucket_bits)
         .join(last_run, "request_id")
         .withColumn("_until", F.coalesce(F.col("_next") - 1, F.col("_last")))
-        .select(
-            "request_id",
-            F.explode(F.sequence(F.col("run"), F.col("_until"))).alias("run"),
-            "key",
-            "value",
-        )
+        .withColumn("_block", F.explode(F.sequence(block(F.col("run")), block(F.col("_until")))))
+        .groupBy("request_id", "_block")
+        .agg(F.collect_list(F.struct(F.col("run").alias("since"), F.col("_until").alias("until"), "key", "value")).alias("_values"))
     )
-    maps = spans.groupBy("request_id", "run").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("meta")
+    valid = F.filter("_values", lambda v: F.col("run").between(v["since"], v["until"]))
+    entries = F.transform(valid, lambda v: F.struct(v["key"], v["value"]))
+    return (
+        run_rows.withColumn("_block", block(F.col("run")))
+        .join(blocks, ["request_id", "_block"])
+        .select("request_id", "run", "session_id", F.map_from_entries(entries).alias("meta"))
     )
-    return run_rows.join(maps, ["request_id", "run"]).select("request_id", "run", "session_id", "meta")
 
 
 def split_sessions(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
