@@ -347,3 +347,11 @@ def test_time_literals(meta):
     got = sorted(r.session_id for r in matching_sessions(meta, time_range("2020-jan-01 00:00:00")).collect())
     assert got == [7]
     assert matching_sessions(meta, time_range("2019-dec-31 00:00:00", "2019-dec-31 23:59:59")).count() == 0
+
+
+def test_a_carried_value_is_sent_once_to_neighbouring_runs(spark):
+    rows = [(1, i, i, "first" if i == 0 else "k", str(i), i, i) for i in range(40)]
+    table = spark.createDataFrame(rows, "request_id long, seq long, session_id long, key string, value string, id1 long, id2 long")
+    carried = carry_forward(table)
+    assert {r.run: dict(r.meta) for r in carried.collect()} == {i + 1: {"first": "0"} | ({"k": str(i)} if i else {}) for i in range(40)}
+    assert "explode(sequence(shiftright(" in carried._jdf.queryExecution().optimizedPlan().toString()
