@@ -28,14 +28,15 @@ def write_text_index(meta: DataFrame, path: str) -> None:
     """
     seen = non_null(meta).select("key", "value", "session_id").distinct()
     counted = seen.groupBy("key", "value").agg(F.count("*").alias("sessions"))
-    # The digest names the value; its part is the folder the text is stored in.
-    named = counted.withColumn("id", F.sha2(F.concat_ws(":", F.length("key"), "key", "value"), 256)).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int"))
-    named.hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(f"{path}/values")
+    # A value's part is the folder its text is stored in.  Its number is given as it is written, and short,
+    # because it is stored again for every piece.
+    dealt = counted.withColumn("part", F.pmod(F.xxhash64("key", "value"), F.lit(PARTS)).cast("int")).hint("rebalance", "part")
+    dealt.withColumn("id", F.monotonically_increasing_id()).write.mode("errorifexists").partitionBy("part").parquet(f"{path}/values")
     stored = meta.sparkSession.read.parquet(f"{path}/values")
     text = F.concat(F.lower("value"), F.lit(END * (PIECE - 1)))
     at_every_place = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{PIECE}}}))"), 1)
     pieces = stored.select("id", "part", F.explode(F.array_distinct(at_every_place)).alias("piece"))
-    pieces.orderBy("piece").write.mode("errorifexists").parquet(f"{path}/pieces")
+    pieces.orderBy("piece", "part", "id").write.mode("errorifexists").parquet(f"{path}/pieces")
 
 
 def search_text_index(spark: SparkSession, path: str, terms: list[str]) -> DataFrame:

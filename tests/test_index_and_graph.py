@@ -143,3 +143,11 @@ def test_exported_files_equal_brute_force(spark, data_root, folder):
             want.setdefault((r.value.lower(), r.session_id), set()).add(r.key)
     found = {(r.checksum, r.session_id): r["keys"] for r in sightings.match_exported_files(spark, path).collect()}
     assert found == {k: sorted(v) for k, v in want.items()}
+
+
+def test_pieces_name_their_value_by_a_short_number(spark):
+    index = fresh_dir(spark, "test_piece_numbers")
+    write_text_index(spark.createDataFrame([(0, i, i, "k", f"value {i}") for i in range(50)], META), index)
+    assert dict(spark.read.parquet(f"{index}/pieces").dtypes)["id"] == "bigint"
+    values = spark.read.parquet(f"{index}/values")
+    assert values.select("id").distinct().count() == values.count() == 50
