@@ -2,7 +2,7 @@
 
 Requests are rows of a DataFrame (``request_id, verb, url, params``), never a
 driver-side list, so a lookup that returns millions of ids fans out across the
-cluster.  ``fetch_requests`` runs in ``mapInPandas``: each partition opens one
+cluster.  ``fetch_requests`` runs in ``mapInArrow``: each partition opens one
 HTTP session, sends its requests with a timeout and bounded retries, and
 yields ``(request_id, attempt, status, body, error, fetched_at)`` rows, one per
 attempt, exactly like the stored ``upstream_responses`` table.  The number of
@@ -24,7 +24,7 @@ import datetime as _dt
 import sys
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,39 +128,42 @@ def http_transport(auth: tuple[str, str] | None = None, verify: bool = True) ->
 HELD_CHARS = 4 << 20
 
 
-def _frame(attempts: list[tuple]) -> pd.DataFrame:
-    columns = ["request_id", "attempt", "status", "body", "error", "fetched_at"]
-    return pd.DataFrame(attempts, columns=columns).astype({"status": "Int32", "attempt": "int32"})
+def _batch(attempts: list[tuple]) -> pa.RecordBatch:
+    fields = [("request_id", pa.int64()), ("attempt", pa.int32()), ("status", pa.int32()), ("body", pa.string()), ("error", pa.string()), ("fetched_at", pa.timestamp("us"))]
+    columns = zip(*attempts) if attempts else [[] for _ in fields]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], names=[n for n, _ in fields])
 
 
 def _fetch_partition(
     transport: Transport, timeout: float, retries: int
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, held = [], 0
-            for row in batch.itertuples(index=False):
-                params = dict(row.params) if row.params is not None else {}
-                verb = (row.verb or "").lower()
+            for i in range(batch.num_rows):
+                # Requests may be large too, so only the one being sent is unpacked.
+                request_id, row_verb, url, params = (batch.column(name)[i].as_py() for name in ("request_id", "verb", "url", "params"))
+                params = dict(params or {})
+                verb = (row_verb or "").lower()
                 for attempt in range(1, retries + 2):
                     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                     if verb not in SUPPORTED_VERBS:
-                        out.append((row.request_id, attempt, None, None, f"unsupported verb: {row.verb}", now))
+                        out.append((request_id, attempt, None, None, f"unsupported verb: {row_verb}", now))
                         break
                     try:
-                        status, body = transport(verb, row.url, params, timeout)
+                        status, body = transport(verb, url, params, timeout)
                         status = int(status)
                     except Exception as exc:
-                        out.append((row.request_id, attempt, None, None, f"{type(exc).__name__}: {exc}", now))
+                        out.append((request_id, attempt, None, None, f"{type(exc).__name__}: {exc}", now))
                         continue
-                    out.append((row.request_id, attempt, status, body, None, now))
+                    out.append((request_id, attempt, status, body, None, now))
                     held += len(body or "")
                     if status < 500:
                         break
                 if held > HELD_CHARS:  # bodies are large: pass them on before the batch is through
-                    yield _frame(out)
+                    yield _batch(out)
                     out, held = [], 0
-            yield _frame(out)
+            yield _batch(out)
     return run
 
 
@@ -188,12 +191,12 @@ def fetch_requests(
     # travels by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     send = transport or http_transport()
-    rows = requests.select("request_id", "verb", "url", "params")
+    rows = requests.select(F.col("request_id").cast("bigint").alias("request_id"), "verb", "url", "params")
     if prepare:
         rows = prepare(rows).select(*rows.columns)
     n = int(partitions) if partitions else requests.sparkSession.sparkContext.defaultParallelism
     rows = rows.repartition(n)
-    return rows.mapInPandas(_fetch_partition(send, timeout, retries), RESPONSE_COLUMNS)
+    return rows.mapInArrow(_fetch_partition(send, timeout, retries), RESPONSE_COLUMNS)
 
 
 def _url(url: str | None):

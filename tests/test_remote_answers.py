@@ -87,3 +87,19 @@ def test_a_later_fetch_replaces_an_answer_with_a_higher_number(spark):
         for batch, fetch_round in batches:
             ingest_batch(requests, batch, table, unreadable="skip", fetch_round=fetch_round)
         assert sorted((r.request_id, r.attempt, r.value) for r in read_ingested(spark, table, with_attempt=True).collect()) == [(1, 2, "newer"), (2, 3, "kept")]
+
+
+def test_only_the_request_being_sent_is_unpacked():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from metafold.sources.remote import _fetch_partition
+
+    params = pa.array([[("text", "x" * 200_000)]] * 200, pa.map_(pa.string(), pa.string()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(["get"] * 200), pa.array(["u"] * 200), params], names=["request_id", "verb", "url", "params"])
+    tracemalloc.start()
+    sent = list(_fetch_partition(lambda *_: (200, ""), 1.0, 0)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(b.num_rows for b in sent) == 200 and peak < 4_000_000
