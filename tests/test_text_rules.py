@@ -62,4 +62,4 @@ def test_lines_need_an_integer_id_and_a_group_in_range(spark):
 def test_lines_are_parsed_once(spark):
     rows, quarantine = load_meta_lines(spark.createDataFrame([(1, "{}")], "line_id long, line string"))
     for table in (rows, quarantine):
-        assert table._jdf.queryExecution().optimizedPlan().toString().count("json_array_length") == 1
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
