@@ -22,8 +22,10 @@ response, or one group of copies, may hold a large share of all rows.  So:
 Its window runs per response over one row per bucket.  A bucket never spans two
 envelopes, so that is at most one row per envelope of a single body.
 
-The folds write the run numbers to the shared folder once and read them back
-for each of their branches.
+``session_runs`` writes the run numbers to the shared folder once and reads them
+back for each of its branches.  ``carry_forward`` needs every record's value in
+order, so it numbers the runs where the records are, in smaller chunks that are
+stitched in the same way.
 """
 
 from __future__ import annotations
@@ -37,7 +39,10 @@ from metafold.runtime import fresh_dir, write_parquet
 # Records of one response handled by one window partition: 2^20 positions.
 BUCKET_BITS = 20
 
-# Runs whose carried values travel together: 2^4.
+# Records of one response that are carried forward together: 2^12 positions.
+CHUNK_BITS = 12
+
+# Runs whose carried values are kept together: 2^4.
 BLOCK_BITS = 4
 
 
@@ -130,58 +135,100 @@ def session_runs(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     return runs.join(maps, ["request_id", "run"]).select("request_id", "run", "session_id", "records", "meta")
 
 
-def _next_run_setting_key(per_key: DataFrame, bucket_bits: int) -> DataFrame:
-    """Adds ``_next``: the next run of the same response that sets the same key (NULL if none).
+def _chunks(rows: DataFrame) -> DataFrame:
+    """``(request_id, _chunk, _before, _ends, _index, _from, _total)``: one row per chunk of a response.
 
-    Like run numbering, the search is windowed per bucket of runs and stitched
-    across buckets with one row per bucket.
+    ``_ends`` runs end in the chunk and ``_before`` in earlier ones.  Only
+    chunks in which a run ends need the values of earlier chunks; ``_index``
+    numbers these, ``_from`` is the next such number after this chunk.
     """
-    rb = per_key.withColumn("_rb", F.shiftright(F.col("run"), int(bucket_bits)))
-    w = Window.partitionBy("request_id", "key", "_rb").orderBy("run")
-    local = rb.withColumn("_lead", F.lead("run").over(w))
-    edges = (
-        rb.groupBy("request_id", "key", "_rb")
-        .agg(F.min("run").alias("_first_run"))
-        .withColumn("_following", F.lead("_first_run").over(Window.partitionBy("request_id", "key").orderBy("_rb")))
-        .select("request_id", "key", "_rb", "_following")
+    seen = rows.groupBy("request_id", "_chunk").agg(F.array_sort(F.collect_set(F.struct("seq", "session_id"))).alias("_seen"))
+    changes = F.filter("_seen", lambda r, i: r["session_id"] != F.get("_seen", i - 1)["session_id"])
+    sessions = seen.select(
+        "request_id",
+        "_chunk",
+        F.element_at("_seen", 1)["session_id"].alias("_first"),
+        F.element_at("_seen", -1)["session_id"].alias("_last"),
+        F.size(changes).cast("bigint").alias("_changes"),
+    )
+    response = Window.partitionBy("request_id")
+    w = response.orderBy("_chunk")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    ends_here = F.coalesce(F.lead("_first").over(w) != F.col("_last"), F.lit(True)).cast("bigint")
+    needs = (F.col("_ends") > 0).cast("bigint")
+    return (
+        sessions.withColumn("_ends", F.col("_changes") + ends_here)
+        .withColumn("_before", F.coalesce(F.sum("_ends").over(earlier), F.lit(0)))
+        .withColumn("_index", F.coalesce(F.sum(needs).over(earlier), F.lit(0)))
+        .withColumn("_from", F.col("_index") + needs)
+        .withColumn("_total", F.sum(needs).over(response))
+        .drop("_first", "_last", "_changes")
     )
+
+
+def _carried_values(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """``(request_id, _chunk, key, value)``: the latest value of each key before each chunk in which a run ends."""
+    w = Window.partitionBy("request_id", "key").orderBy("_chunk")
     return (
-        local.join(edges, ["request_id", "key", "_rb"])
-        .withColumn("_next", F.coalesce(F.col("_lead"), F.col("_following")))
-        .drop("_rb", "_lead", "_following")
+        rows.groupBy("request_id", "_chunk", "key")
+        .agg(F.max_by("value", "seq").alias("value"))
+        .join(chunks.select("request_id", "_chunk", "_from", "_total"), ["request_id", "_chunk"])
+        .withColumn("_to", F.coalesce(F.lead("_from").over(w), F.col("_total")) - 1)
+        .where(F.col("_from") <= F.col("_to"))
+        .select("request_id", F.explode(F.sequence("_from", "_to")).alias("_index"), "key", "value")
+        .join(chunks.where(F.col("_ends") > 0).select("request_id", "_index", "_chunk"), ["request_id", "_index"])
+        .drop("_index")
     )
 
 
-def carry_forward(meta: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+def carry_forward(meta: DataFrame, bucket_bits: int = CHUNK_BITS) -> DataFrame:
     """One row per run whose map holds, for every key seen so far in the response, its latest value.
 
     This is the fold of the web query route: a run inherits each key it lacks
     from earlier runs of the same response.  Nothing carries across responses.
-    Each ``(key, run)`` value is valid until the next run that sets the key.  It
-    is sent once to every block of ``2**BLOCK_BITS`` neighbouring runs that its
-    interval touches, and each run picks the values that are valid for it there,
-    so much less is moved than there are entries in the maps.
+    The records are moved once, to chunks of ``2**bucket_bits`` positions, where
+    copies are merged before they are sent.  Each chunk also gets the latest
+    values from before it, so its runs are numbered and filled without another
+    shuffle.  There, a value is kept once for every block of ``2**BLOCK_BITS``
+    neighbouring runs in which it is valid, and each run picks its own.
     """
-    rows = non_null(meta)
-    positions = _saved(run_positions(rows, bucket_bits), "run-positions")
-    per_key = _saved(_key_values(rows, positions), "run-values")
-    run_rows = positions.groupBy("request_id", "run").agg(F.min("session_id").alias("session_id"))
-    last_run = run_rows.groupBy("request_id").agg(F.max("run").alias("_last"))
+    rows = non_null(meta).select(
+        "request_id", "seq", "session_id", "key", "value", F.shiftright("seq", int(bucket_bits)).alias("_chunk")
+    )
+    chunks = _saved(_chunks(rows), "run-chunks")
+    here = ["request_id", "_chunk"]
+    carried = _carried_values(rows, chunks).groupBy(*here).agg(
+        F.collect_list(
+            F.struct(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("session_id"), "key", "value")
+        ).alias("_carried")
+    )
+    records = (
+        rows.groupBy(*here)
+        .agg(F.collect_set(F.struct("seq", "session_id", "key", "value")).alias("_records"))
+        .join(chunks.where(F.col("_ends") > 0).select(*here, "_before", "_ends"), here)
+        .join(carried, here, "left")
+        .select(*here, "_before", "_ends", F.inline(F.concat("_records", F.coalesce("_carried", F.array()))))
+    )
+    # Carried values have no position: they sort first and count as run 0 of the chunk.
+    in_order = Window.partitionBy(*here).orderBy("seq")
+    of_key = Window.partitionBy(*here, "key").orderBy("seq")
+    starts = F.col("session_id").isNotNull() & ~F.col("session_id").eqNullSafe(F.col("_previous"))
     block = lambda run: F.shiftright(run, BLOCK_BITS)
     blocks = (
-        _next_run_setting_key(per_key, bucket_bits)
-        .join(last_run, "request_id")
-        .withColumn("_until", F.coalesce(F.col("_next") - 1, F.col("_last")))
+        records.withColumn("_previous", F.lag("session_id").over(in_order))
+        .withColumn("run", F.sum(starts.cast("bigint")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_until", F.coalesce(F.lead("run").over(of_key) - 1, F.col("_ends")))
+        .where(F.col("run") <= F.least("_until", "_ends"))
         .withColumn("_block", F.explode(F.sequence(block(F.col("run")), block(F.col("_until")))))
-        .groupBy("request_id", "_block")
-        .agg(F.collect_list(F.struct(F.col("run").alias("since"), F.col("_until").alias("until"), "key", "value")).alias("_values"))
+        .groupBy(*here, "_before", "_block")
+        .agg(F.collect_list(F.struct("run", F.col("_until").alias("until"), "session_id", "key", "value")).alias("_values"))
     )
-    valid = F.filter("_values", lambda v: F.col("run").between(v["since"], v["until"]))
+    own = F.filter("_values", lambda v: v["session_id"].isNotNull() & (block(v["run"]) == F.col("_block")))
+    runs = F.array_distinct(F.transform(own, lambda v: F.struct(v["run"].alias("_run"), v["session_id"].alias("session_id"))))
+    valid = F.filter("_values", lambda v: F.col("_run").between(v["run"], v["until"]))
     entries = F.transform(valid, lambda v: F.struct(v["key"], v["value"]))
-    return (
-        run_rows.withColumn("_block", block(F.col("run")))
-        .join(blocks, ["request_id", "_block"])
-        .select("request_id", "run", "session_id", F.map_from_entries(entries).alias("meta"))
+    return blocks.select("request_id", "_before", "_values", F.inline(runs)).select(
+        "request_id", (F.col("_before") + F.col("_run")).alias("run"), "session_id", F.map_from_entries(entries).alias("meta")
     )
 
 

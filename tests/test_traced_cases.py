@@ -355,3 +355,15 @@ def test_a_carried_value_is_sent_once_to_neighbouring_runs(spark):
     carried = carry_forward(table)
     assert {r.run: dict(r.meta) for r in carried.collect()} == {i + 1: {"first": "0"} | ({"k": str(i)} if i else {}) for i in range(40)}
     assert "explode(sequence(shiftright(" in carried._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_records_are_moved_once_to_be_carried_forward(spark):
+    rows = [(1, i, i // 3, f"k{i % 4}", str(i), i, i) for i in range(40)]
+    table = spark.createDataFrame(rows + rows, "request_id long, seq long, session_id long, key string, value string, id1 long, id2 long")
+    carried = carry_forward(table, 2)
+    latest = lambda end: {f"k{i % 4}": str(i) for i in range(min(end, 40))}
+    assert {r.run: dict(r.meta) for r in carried.collect()} == {run: latest(3 * run) for run in range(1, 15)}
+    # The steps between the result and the first read of the records.
+    plan = carried._jdf.queryExecution().executedPlan().initialPlan().toString()
+    above, found, _ = plan.partition("partial_collect_set(struct(seq")
+    assert found and above.count("Exchange hashpartitioning") == 1
